@@ -141,7 +141,7 @@ def jaccard_scores(pairs: DataFrame, records: DataFrame, a: str = "id_a",
 
 
 def _size_bucket(size: Column, base: float) -> Column:
-    return F.floor(F.log(F.lit(base), size.cast("double"))).cast("int")
+    return F.floor(F.log(float(base), size.cast("double"))).cast("int")
 
 
 def _bucket_base(frac: Fraction) -> float:
