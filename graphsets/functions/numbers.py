@@ -20,12 +20,12 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 def is_integer_text(col: Column) -> Column:
     """True when the text is an integer that fits in a signed 64-bit value."""
-    return col.rlike(INTEGER_PATTERN) & F.try_cast(col, "bigint").isNotNull()
+    return col.rlike(INTEGER_PATTERN) & col.try_cast("bigint").isNotNull()
 
 
 def is_decimal_text(col: Column) -> Column:
     """True when the text is a finite decimal number."""
-    return col.rlike(DECIMAL_PATTERN) & F.try_cast(col, "double").isNotNull()
+    return col.rlike(DECIMAL_PATTERN) & col.try_cast("double").isNotNull()
 
 
 def threshold_fraction(t: float) -> Fraction:

@@ -30,8 +30,8 @@ def _with_fields(lines: DataFrame) -> DataFrame:
 
 
 def _reason(f, n):
-    src_ok = is_integer_text(f[1])
-    dst_ok = is_integer_text(f[2])
+    src_ok = is_integer_text(F.get(f, 1))
+    dst_ok = is_integer_text(F.get(f, 2))
     weight_ok = (n == 3) | is_decimal_text(F.get(f, 3))
     return F.when(n < 3, F.lit(TOO_FEW)) \
         .when(n > 4, F.lit(TOO_MANY)) \
@@ -46,12 +46,12 @@ def classify_edge_lines(lines: DataFrame) -> DataFrame:
 
 def _typed(df: DataFrame) -> DataFrame:
     f = F.col("_f")
-    first = f[0]
+    first = F.get(f, 0)
     return df.select(
         "file", "line_no",
-        F.when(is_integer_text(first), F.try_cast(first, "bigint")).alias("edge_id"),
-        f[1].cast("bigint").alias("src"),
-        f[2].cast("bigint").alias("dst"),
+        F.when(is_integer_text(first), first.try_cast("bigint")).alias("edge_id"),
+        F.get(f, 1).cast("bigint").alias("src"),
+        F.get(f, 2).cast("bigint").alias("dst"),
         F.when(F.col("_n") == 4, F.get(f, 3).cast("double")).alias("weight"),
     )
 
@@ -81,7 +81,7 @@ def classify_unweighted_edge_lines(lines: DataFrame) -> DataFrame:
     df = _with_fields(lines)
     f, n = F.col("_f"), F.col("_n")
     reason = F.when(n < 3, F.lit(TOO_FEW)) \
-        .when(~(is_integer_text(f[1]) & is_integer_text(f[2])), F.lit(BAD_NUMBER))
+        .when(~(is_integer_text(F.get(f, 1)) & is_integer_text(F.get(f, 2))), F.lit(BAD_NUMBER))
     return df.withColumn("reason", reason)
 
 
@@ -89,8 +89,8 @@ def parse_unweighted_edges(lines: DataFrame) -> DataFrame:
     """``file, line_no, src, dst`` for every line that names two integer endpoints."""
     df = classify_unweighted_edge_lines(lines).where(F.col("reason").isNull())
     return df.select("file", "line_no",
-                     F.col("_f")[1].cast("bigint").alias("src"),
-                     F.col("_f")[2].cast("bigint").alias("dst"))
+                     F.get(F.col("_f"), 1).cast("bigint").alias("src"),
+                     F.get(F.col("_f"), 2).cast("bigint").alias("dst"))
 
 
 def quarantine_unweighted_edge_lines(lines: DataFrame) -> DataFrame:

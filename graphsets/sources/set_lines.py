@@ -22,7 +22,7 @@ def classify_set_lines(lines: DataFrame) -> DataFrame:
     df = lines.withColumn("_f", split_fields(F.col("line"))).where(F.size("_f") > 0)
     tokens = F.slice(F.col("_f"), 2, F.greatest(F.size("_f") - 1, F.lit(1)))
     tokens_ok = F.forall(tokens, lambda x: is_integer_text(x))
-    reason = F.when(~is_integer_text(F.col("_f")[0]), F.lit(BAD_RECORD_ID)) \
+    reason = F.when(~is_integer_text(F.get(F.col("_f"), 0)), F.lit(BAD_RECORD_ID)) \
         .when((F.size("_f") > 1) & ~tokens_ok, F.lit(BAD_TOKEN))
     return df.withColumn("_tokens", F.when(F.size("_f") > 1, tokens)
                          .otherwise(F.array().cast("array<string>"))) \
@@ -33,7 +33,7 @@ def parse_set_lines(lines: DataFrame) -> DataFrame:
     """Typed records ``file, line_no, record_id, tokens`` (array<bigint>), one per valid line."""
     df = classify_set_lines(lines).where(F.col("reason").isNull())
     return df.select("file", "line_no",
-                     F.col("_f")[0].cast("bigint").alias("record_id"),
+                     F.get(F.col("_f"), 0).cast("bigint").alias("record_id"),
                      F.col("_tokens").cast("array<bigint>").alias("tokens"))
 
 
