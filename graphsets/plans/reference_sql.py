@@ -411,6 +411,26 @@ sizes AS (SELECT record_id, count(*) AS n FROM basket_tokens GROUP BY record_id)
 SELECT id_a, id_b, similarity FROM scored WHERE 2 * o >= u
 """
 
+
+DISTINCT_FEED_ROWS = """
+SELECT DISTINCT edge_id, src, dst, weight, batch_id, event_ts, ingest_ts FROM road_edges
+"""
+
+INCOMING_COUNT_AND_MEAN = """
+SELECT dst AS node, CAST(count(*) AS BIGINT) AS edge_count, avg(weight) AS avg_weight
+FROM road_edges WHERE weight IS NOT NULL GROUP BY dst
+"""
+
+HOURLY_INCOMING_MEAN_ON_TIME = """
+WITH w AS (
+  SELECT dst, weight, ingest_ts,
+         make_timestamp(CAST(floor(epoch_us(event_ts) / 3600000000) AS BIGINT) * 3600000000) AS window_start
+  FROM road_edges WHERE weight IS NOT NULL)
+SELECT window_start, dst AS node, CAST(count(*) AS BIGINT) AS edge_count, avg(weight) AS avg_weight
+FROM w WHERE epoch_us(ingest_ts) <= epoch_us(window_start) + 3 * 3600000000
+GROUP BY window_start, dst
+"""
+
 #: Reference SQL by query name.
 BY_QUERY = {
     "avg_incoming_weight": MEAN_INCOMING_WEIGHT,
@@ -456,4 +476,9 @@ BY_QUERY = {
     "set_similarity_join_job": RECORD_PAIRS_FROM_LINES_AT_HALF,
     "load_edge_files_incremental": TYPED_EDGES_FROM_LINES,
     "load_set_files_incremental": TYPED_RECORDS_FROM_LINES,
+    "streaming_edge_dedup": DISTINCT_FEED_ROWS,
+    "streaming_incoming_average": INCOMING_COUNT_AND_MEAN,
+    "streaming_windowed_incoming_average": HOURLY_INCOMING_MEAN_ON_TIME,
+    "streaming_reachable_from": NODES_REACHABLE_FROM_HUB,
+    "streaming_set_similarity_join": BASKET_PAIRS_AT_HALF,
 }
