@@ -12,6 +12,15 @@ WHITESPACE = r"[ \t\r\n\x0B\f]+"
 def split_fields(line: Column) -> Column:
     """The whitespace-separated fields of a line, ignoring leading and trailing
     white space.  A blank or all-space line gives an empty array."""
-    trimmed = F.regexp_replace(line, r"^[ \t\r\n\x0B\f]+|[ \t\r\n\x0B\f]+$", "")
-    return F.when(trimmed == "", F.array().cast("array<string>")) \
-        .otherwise(F.split(trimmed, WHITESPACE))
+    # Leading or trailing white space leaves an empty first or last piece; drop them.
+    return F.filter(F.split(line, WHITESPACE), lambda x: x != "")
+
+
+def with_fields(df, line_col: str = "line", name: str = "_f"):
+    """``df`` plus ``name``: the fields of each line, computed once per row.
+
+    The split sits in a generator (one-element ``explode``), which the optimizer does
+    not inline into later projections and filters, so every field reference reads the
+    same array instead of splitting the line again.
+    """
+    return df.select("*", F.explode(F.array(split_fields(F.col(line_col)))).alias(name))

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from graphsets.config import join_path, new_run_folder
 from graphsets.sources.storage import is_complete, list_folders
@@ -24,6 +25,7 @@ class RoundTables:
     def __init__(self, spark: SparkSession, folder: str | None, label: str = "rounds"):
         self.spark = spark
         self.folder = folder or new_run_folder(spark, label)
+        self._written: dict[str, dict[int, str]] = {}
 
     def _complete(self, name: str) -> dict[int, str]:
         out: dict[int, str] = {}
@@ -52,7 +54,28 @@ class RoundTables:
         """Write round ``number`` and return it read back from storage."""
         path = join_path(self.folder, f"{name}={number:06d}-{uuid.uuid4().hex[:8]}")
         df.write.mode("errorifexists").parquet(path)
+        self._written.setdefault(name, {})[number] = path
         return self.spark.read.parquet(path)
 
+    def write_counted(self, df: DataFrame, number: int, name: str = "round",
+                      condition=None) -> tuple[DataFrame, int]:
+        """Write round ``number`` and count its rows (or the rows meeting
+        ``condition``) while writing, so no separate job is needed for the count."""
+        obs = Observation(f"{name}-{number}-{uuid.uuid4().hex[:6]}")
+        measure = F.lit(1) if condition is None else F.when(condition, 1)
+        back = self.write(df.observe(obs, F.count(measure).alias("n")), number, name)
+        return back, int(obs.get["n"])
+
+    def paths(self, name: str = "round") -> list[str]:
+        """Folders of the complete rounds found at start plus those written since."""
+        found = dict(self._complete(name)) if name not in self._written else {}
+        if name not in self._written:
+            self._written[name] = found
+        return [self._written[name][k] for k in sorted(self._written[name])]
+
+    def read_all(self, name: str = "round") -> DataFrame:
+        """All rounds of ``name`` as one scan, so small files pack into few tasks."""
+        return self.spark.read.parquet(*self.paths(name))
+
     def read(self, path: str) -> DataFrame:
         return self.spark.read.parquet(path)

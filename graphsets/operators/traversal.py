@@ -72,7 +72,13 @@ def bfs_levels(edges: DataFrame, sources: DataFrame, src: str = "src", dst: str
                state_dir: str | None = None, max_rounds: int | None = None) -> DataFrame:
     """``source, node, level``: hop distance from every source (a one-column ``source``
     table) to every node it reaches along edge direction; each source has level 0 if
-    an edge names it.  Weights are ignored; sources named by no edge give no rows."""
+    an edge names it.  Weights are ignored; sources named by no edge give no rows.
+
+    Each level is written as its own table.  A round joins the newest level to the
+    edges and drops nodes already reached; the reached set is first cut down to the
+    round's candidate nodes with a semi-join, so it is only scanned, not shuffled,
+    while the frontier is small.
+    """
     spark = edges.sparkSession
     pairs = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")) \
         .where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
@@ -83,29 +89,32 @@ def bfs_levels(edges: DataFrame, sources: DataFrame, src: str = "src", dst: str
         if done:
             level = max(done)
             levels = {k: store.read(v) for k, v in done.items()}
+            size = levels[level].count()
         else:
             seeds = _nodes_in_graph(sources.select(F.col("source").alias("node")).distinct(), adj)
             level = 0
-            levels = {0: store.write(seeds.select(F.col("node").alias("source"), "node",
-                                                  F.lit(0).cast("bigint").alias("level")), 0, "level")}
-        while True:
-            frontier = levels[level]
-            if frontier.isEmpty():
-                break
+            first, size = store.write_counted(seeds.select(
+                F.col("node").alias("source"), "node", F.lit(0).cast("bigint").alias("level")), 0, "level")
+            levels = {0: first}
+        while size > 0:
             if max_rounds is not None and level >= max_rounds:
                 raise RuntimeError(f"breadth-first search did not finish in {max_rounds} rounds")
-            reached = None
-            for df in levels.values():
-                reached = df if reached is None else reached.unionByName(df)
-            step = frontier.select("source", F.col("node").alias("src")).join(adj, "src") \
+            reached = store.read_all("level").select("source", "node")
+            step = levels[level].select("source", F.col("node").alias("src")).join(adj, "src") \
                 .select("source", F.col("dst").alias("node")).distinct()
-            new = step.join(reached.select("source", "node"), ["source", "node"], "left_anti")
+            seen = reached.join(step, ["source", "node"], "left_semi")
+            new = step.join(seen, ["source", "node"], "left_anti")
             level += 1
-            levels[level] = store.write(new.withColumn("level", F.lit(level).cast("bigint")), level, "level")
+            levels[level], size = store.write_counted(
+                new.withColumn("level", F.lit(level).cast("bigint")), level, "level")
     finally:
         adj.unpersist()
+    return store.read_all("level")
+
+
+def _union(frames) -> DataFrame:
     out = None
-    for df in levels.values():
+    for df in frames:
         out = df if out is None else out.unionByName(df)
     return out
 
@@ -173,11 +182,16 @@ def shortest_routes(edges: DataFrame, targets: DataFrame, src: str = "src", dst:
     first step.  Comparing node sequences element by element therefore reduces to
     comparing first steps, and the state stays four numbers per node.
 
-    Without negative cycles the loop ends within |V| rounds; a frontier still
-    non-empty after |V| rounds means a negative cycle reaches a target, and the call
-    raises :class:`NegativeCycleError` (``on_negative_cycle='raise'``) or, with
-    ``'report'``, returns one row per affected target in a ``spoiled`` DataFrame
-    attribute-free form: ``target, node`` rows of the stuck frontier.
+    Each round writes only the rows it improved.  A candidate improves unless an
+    earlier row of the same node is at least as short; the earlier rows are first cut
+    down to the round's candidate nodes with a semi-join, so they are scanned, not
+    shuffled, while the frontier is small.  The answer is, per node, its row from the
+    latest round that improved it.
+
+    Without negative cycles the loop ends within |V| rounds.  A frontier still
+    non-empty after |V| rounds means a negative cycle reaches a target: the call raises
+    :class:`NegativeCycleError`, or with ``on_negative_cycle='report'`` returns the
+    ``target, node`` rows of that frontier (empty when every target is well defined).
     """
     spark = edges.sparkSession
     pairs = _weighted_pairs(edges, src, dst, weight)
@@ -186,46 +200,49 @@ def shortest_routes(edges: DataFrame, targets: DataFrame, src: str = "src", dst:
     try:
         if max_rounds is None:
             max_rounds = graph_vertices(adj).count()
-        latest = store.latest("round")
-        if latest:
-            r, path = latest
-            state = store.read(path)
+        done = store.all_complete("round")
+        if done:
+            r = max(done)
+            rounds = {k: store.read(v) for k, v in done.items()}
+            size = rounds[r].count()
         else:
             seeds = _nodes_in_graph(targets.select(F.col("target").alias("node")).distinct(), adj)
             r = 0
-            state = store.write(seeds.select(
+            first, size = store.write_counted(seeds.select(
                 F.col("node").alias("target"), "node", F.lit(0.0).alias("distance"),
                 F.lit(0).cast("bigint").alias("hops"), F.lit(None).cast("bigint").alias("next_hop"),
                 F.lit(0).cast("bigint").alias("round")), 0)
-        while True:
-            frontier = state.where(F.col("round") == r)
-            if frontier.isEmpty():
-                break
+            rounds = {0: first}
+        while size > 0:
             if r >= max_rounds:
                 if on_negative_cycle == "report":
-                    return frontier.select("target", "node")
+                    return rounds[r].select("target", "node")
                 raise NegativeCycleError(
                     "a negative-weight cycle reaches a target; shortest distances are undefined")
-            cand = frontier.select("target", F.col("node").alias("dst"), F.col("distance").alias("d0")) \
-                .join(adj, "dst") \
-                .select("target", F.col("src").alias("node"),
-                        F.struct((F.col("d0") + F.col("weight")).alias("distance"),
-                                 F.col("dst").alias("next_hop")).alias("c"))
-            best = cand.groupBy("target", "node").agg(F.min("c").alias("c"))
-            old = state.select("target", "node", F.col("distance").alias("old"))
-            improved = best.join(old, ["target", "node"], "left") \
-                .where(F.col("old").isNull() | (F.col("c.distance") < F.col("old"))) \
-                .select("target", "node", F.col("c.distance").alias("distance"),
-                        F.lit(r + 1).cast("bigint").alias("hops"), F.col("c.next_hop").alias("next_hop"),
-                        F.lit(r + 1).cast("bigint").alias("round"))
-            kept = state.join(improved.select("target", "node"), ["target", "node"], "left_anti")
+            frontier = rounds[r].select("target", F.col("node").alias("dst"), F.col("distance").alias("d0"))
+            best = frontier.join(adj, "dst").groupBy("target", F.col("src").alias("node")).agg(
+                F.min(F.struct((F.col("d0") + F.col("weight")).alias("distance"),
+                               F.col("dst").alias("next_hop"))).alias("c"))
+            best = best.select("target", "node", F.col("c.distance").alias("distance"),
+                               F.col("c.next_hop").alias("next_hop"))
+            earlier = store.read_all("round").select(
+                F.col("target").alias("_t"), F.col("node").alias("_n"), F.col("distance").alias("_old")) \
+                .join(best.select(F.col("target").alias("_t"), F.col("node").alias("_n")), ["_t", "_n"],
+                      "left_semi")
+            # A candidate improves unless an earlier row of its node is at least as short.
+            improved = best.join(earlier, (F.col("target") == F.col("_t")) & (F.col("node") == F.col("_n"))
+                                 & (F.col("_old") <= F.col("distance")), "left_anti")
             r += 1
-            state = store.write(kept.unionByName(improved), r)
+            rounds[r], size = store.write_counted(improved.select(
+                "target", "node", "distance", F.lit(r).cast("bigint").alias("hops"), "next_hop",
+                F.lit(r).cast("bigint").alias("round")), r)
     finally:
         adj.unpersist()
     if on_negative_cycle == "report":
-        return state.limit(0).select("target", "node")
-    return state.select("target", "node", "distance", "hops", "next_hop")
+        return rounds[0].limit(0).select("target", "node")
+    latest = store.read_all("round").groupBy("target", "node").agg(
+        F.max_by(F.struct("distance", "hops", "next_hop"), "round").alias("s"))
+    return latest.select("target", "node", "s.distance", "s.hops", "s.next_hop")
 
 
 def shortest_distances(edges: DataFrame, targets: DataFrame, **kw) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphsets.functions.numbers import is_decimal_text, is_integer_text
-from graphsets.functions.text import split_fields
+from graphsets.functions.text import with_fields
 
 TOO_FEW = "too_few_fields"
 TOO_MANY = "too_many_fields"
@@ -24,9 +24,7 @@ BAD_NUMBER = "bad_number"
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("_f", split_fields(F.col("line"))) \
-        .withColumn("_n", F.size("_f")) \
-        .where(F.col("_n") > 0)
+    return with_fields(lines).withColumn("_n", F.size("_f")).where(F.col("_n") > 0)
 
 
 def _reason(f, n):

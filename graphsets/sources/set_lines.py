@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphsets.functions.numbers import is_integer_text
-from graphsets.functions.text import split_fields
+from graphsets.functions.text import with_fields
 
 BAD_RECORD_ID = "bad_record_id"
 BAD_TOKEN = "bad_token"
 
 
 def classify_set_lines(lines: DataFrame) -> DataFrame:
-    df = lines.withColumn("_f", split_fields(F.col("line"))).where(F.size("_f") > 0)
+    df = with_fields(lines).where(F.size("_f") > 0)
     tokens = F.slice(F.col("_f"), 2, F.greatest(F.size("_f") - 1, F.lit(1)))
     tokens_ok = F.forall(tokens, lambda x: is_integer_text(x))
     reason = F.when(~is_integer_text(F.get(F.col("_f"), 0)), F.lit(BAD_RECORD_ID)) \
