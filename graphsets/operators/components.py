@@ -36,11 +36,12 @@ def connected_components(edges: DataFrame, a: str = "src", b: str = "dst",
         if latest:
             r, path = latest
             labels = store.read(path)
+            changed = labels.where("changed").limit(1).count()
         else:
             r = 0
-            labels = store.write(nodes.select("node", F.col("node").alias("label"),
-                                              F.lit(True).alias("changed")), 0)
-        while labels.where("changed").limit(1).count() > 0:
+            labels, changed = store.write_counted(nodes.select(
+                "node", F.col("node").alias("label"), F.lit(True).alias("changed")), 0)
+        while changed > 0:
             nb = und.join(labels.select(F.col("node").alias("v"), "label"), "v") \
                 .groupBy(F.col("u").alias("node")).agg(F.min("label").alias("_m"))
             step = labels.select("node", F.col("label").alias("_old")).join(nb, "node", "left") \
@@ -49,7 +50,9 @@ def connected_components(edges: DataFrame, a: str = "src", b: str = "dst",
             jumped = step.join(hop, "label", "left").select(
                 "node", "_old", F.least("label", F.coalesce("_jump", "label")).alias("label"))
             r += 1
-            labels = store.write(jumped.select("node", "label", (F.col("label") != F.col("_old")).alias("changed")), r)
+            labels, changed = store.write_counted(
+                jumped.select("node", "label", (F.col("label") != F.col("_old")).alias("changed")), r,
+                condition=F.col("changed"))
     finally:
         und.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))

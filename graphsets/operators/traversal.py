@@ -257,10 +257,11 @@ def route_paths(routes: DataFrame, state_dir: str | None = None) -> DataFrame:
     each round and a route of h edges needs about log2(h) rounds."""
     spark = routes.sparkSession
     store = RoundTables(spark, state_dir, "paths")
-    cur = store.write(routes.select("target", "node", F.array("node").alias("seq"),
-                                    F.col("next_hop").alias("end")), 0, "step")
+    cur, pending = store.write_counted(
+        routes.select("target", "node", F.array("node").alias("seq"), F.col("next_hop").alias("end")),
+        0, "step", condition=F.col("end").isNotNull())
     step = 0
-    while not cur.where(F.col("end").isNotNull()).isEmpty():
+    while pending > 0:
         right = cur.select("target", F.col("node").alias("end"), F.col("seq").alias("_seq"),
                            F.col("end").alias("_end"))
         nxt = cur.join(right, ["target", "end"], "left").select(
@@ -268,7 +269,7 @@ def route_paths(routes: DataFrame, state_dir: str | None = None) -> DataFrame:
             F.when(F.col("end").isNull(), F.col("seq")).otherwise(F.concat("seq", "_seq")).alias("seq"),
             F.when(F.col("end").isNull(), F.lit(None).cast("bigint")).otherwise(F.col("_end")).alias("end"))
         step += 1
-        cur = store.write(nxt, step, "step")
+        cur, pending = store.write_counted(nxt, step, "step", condition=F.col("end").isNotNull())
     return routes.join(cur.select("target", "node", "seq"), ["target", "node"]) \
         .withColumn("path", F.concat_ws("->", F.transform("seq", lambda x: x.cast("string")))) \
         .drop("seq")
