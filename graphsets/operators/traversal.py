@@ -182,11 +182,10 @@ def shortest_routes(edges: DataFrame, targets: DataFrame, src: str = "src", dst:
     first step.  Comparing node sequences element by element therefore reduces to
     comparing first steps, and the state stays four numbers per node.
 
-    Each round writes only the rows it improved.  A candidate improves unless an
-    earlier row of the same node is at least as short; the earlier rows are first cut
-    down to the round's candidate nodes with a semi-join, so they are scanned, not
-    shuffled, while the frontier is small.  The answer is, per node, its row from the
-    latest round that improved it.
+    A round joins the nodes improved in the previous round to their in-edges, takes
+    the best candidate per node (combined map-side), and merges it into the state with
+    one full outer join; the new state is written as the round's table, and the
+    number of improved nodes is counted during that write.
 
     Without negative cycles the loop ends within |V| rounds.  A frontier still
     non-empty after |V| rounds means a negative cycle reaches a target: the call raises
@@ -200,49 +199,45 @@ def shortest_routes(edges: DataFrame, targets: DataFrame, src: str = "src", dst:
     try:
         if max_rounds is None:
             max_rounds = graph_vertices(adj).count()
-        done = store.all_complete("round")
-        if done:
-            r = max(done)
-            rounds = {k: store.read(v) for k, v in done.items()}
-            size = rounds[r].count()
+        latest = store.latest("round")
+        if latest:
+            r, path = latest
+            state = store.read(path)
+            size = state.where(F.col("round") == r).count()
         else:
             seeds = _nodes_in_graph(targets.select(F.col("target").alias("node")).distinct(), adj)
             r = 0
-            first, size = store.write_counted(seeds.select(
+            state, size = store.write_counted(seeds.select(
                 F.col("node").alias("target"), "node", F.lit(0.0).alias("distance"),
                 F.lit(0).cast("bigint").alias("hops"), F.lit(None).cast("bigint").alias("next_hop"),
                 F.lit(0).cast("bigint").alias("round")), 0)
-            rounds = {0: first}
         while size > 0:
             if r >= max_rounds:
                 if on_negative_cycle == "report":
-                    return rounds[r].select("target", "node")
+                    return state.where(F.col("round") == r).select("target", "node")
                 raise NegativeCycleError(
                     "a negative-weight cycle reaches a target; shortest distances are undefined")
-            frontier = rounds[r].select("target", F.col("node").alias("dst"), F.col("distance").alias("d0"))
+            frontier = state.where(F.col("round") == r) \
+                .select("target", F.col("node").alias("dst"), F.col("distance").alias("d0"))
             best = frontier.join(adj, "dst").groupBy("target", F.col("src").alias("node")).agg(
                 F.min(F.struct((F.col("d0") + F.col("weight")).alias("distance"),
                                F.col("dst").alias("next_hop"))).alias("c"))
-            best = best.select("target", "node", F.col("c.distance").alias("distance"),
-                               F.col("c.next_hop").alias("next_hop"))
-            earlier = store.read_all("round").select(
-                F.col("target").alias("_t"), F.col("node").alias("_n"), F.col("distance").alias("_old")) \
-                .join(best.select(F.col("target").alias("_t"), F.col("node").alias("_n")), ["_t", "_n"],
-                      "left_semi")
-            # A candidate improves unless an earlier row of its node is at least as short.
-            improved = best.join(earlier, (F.col("target") == F.col("_t")) & (F.col("node") == F.col("_n"))
-                                 & (F.col("_old") <= F.col("distance")), "left_anti")
+            merged = state.join(best, ["target", "node"], "full_outer")
+            better = F.col("c").isNotNull() & (F.col("distance").isNull()
+                                                | (F.col("c.distance") < F.col("distance")))
             r += 1
-            rounds[r], size = store.write_counted(improved.select(
-                "target", "node", "distance", F.lit(r).cast("bigint").alias("hops"), "next_hop",
-                F.lit(r).cast("bigint").alias("round")), r)
+            state, size = store.write_counted(merged.select(
+                "target", "node",
+                F.when(better, F.col("c.distance")).otherwise(F.col("distance")).alias("distance"),
+                F.when(better, F.lit(r).cast("bigint")).otherwise(F.col("hops")).alias("hops"),
+                F.when(better, F.col("c.next_hop")).otherwise(F.col("next_hop")).alias("next_hop"),
+                F.when(better, F.lit(r).cast("bigint")).otherwise(F.col("round")).alias("round")),
+                r, condition=F.col("round") == r)
     finally:
         adj.unpersist()
     if on_negative_cycle == "report":
-        return rounds[0].limit(0).select("target", "node")
-    latest = store.read_all("round").groupBy("target", "node").agg(
-        F.max_by(F.struct("distance", "hops", "next_hop"), "round").alias("s"))
-    return latest.select("target", "node", "s.distance", "s.hops", "s.next_hop")
+        return state.limit(0).select("target", "node")
+    return state.select("target", "node", "distance", "hops", "next_hop")
 
 
 def shortest_distances(edges: DataFrame, targets: DataFrame, **kw) -> DataFrame:
