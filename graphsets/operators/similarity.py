@@ -58,6 +58,11 @@ def token_ranks(records: DataFrame) -> DataFrame:
 def order_tokens_by_rarity(records: DataFrame, freq: DataFrame | None = None) -> DataFrame:
     """``record_id, tokens, size``: each record's distinct tokens sorted by
     ``(freq, token)``, rarest first.  Empty records keep a row with size 0."""
+    return _ordered_with_freqs(records, freq).drop("freqs")
+
+
+def _ordered_with_freqs(records: DataFrame, freq: DataFrame | None = None) -> DataFrame:
+    """As :func:`order_tokens_by_rarity`, plus ``freqs``: each token's record count."""
     freq = token_frequencies(records) if freq is None else freq
     exploded = records.select("record_id", F.explode_outer(F.array_distinct("tokens")).alias("token"))
     with_freq = exploded.join(freq, "token", "left")
@@ -65,7 +70,8 @@ def order_tokens_by_rarity(records: DataFrame, freq: DataFrame | None = None) ->
         F.when(F.col("token").isNotNull(), F.struct("freq", "token")))).alias("_o"))
     return ordered.select("record_id",
                           F.transform("_o", lambda x: x["token"]).alias("tokens"),
-                          F.size("_o").cast("bigint").alias("size"))
+                          F.size("_o").cast("bigint").alias("size"),
+                          F.transform("_o", lambda x: x["freq"]).alias("freqs"))
 
 
 def prefix_length(size: Column, frac: Fraction) -> Column:
@@ -91,13 +97,54 @@ def prefix_index(prefixes: DataFrame) -> DataFrame:
 
 def candidate_pairs(index: DataFrame) -> DataFrame:
     """``token, id_a, pos_a, size_a, id_b, pos_b, size_b``: every pair of records that
-    share a prefix token, smaller id first, one row per shared prefix token."""
-    a = index.select("token", F.col("record_id").alias("id_a"), F.col("pos").alias("pos_a"),
-                     F.col("size").alias("size_a"))
-    b = index.select("token", F.col("record_id").alias("id_b"), F.col("pos").alias("pos_b"),
-                     F.col("size").alias("size_b"))
-    return a.join(b, "token").where(F.col("id_a") < F.col("id_b")) \
-        .select("token", "id_a", "pos_a", "size_a", "id_b", "pos_b", "size_b")
+    share a prefix token, smaller id first, one row per shared prefix token.
+
+    The pairs of one token grow with the square of its postings, so a frequent token's
+    pair grid is split into salted cells (see :func:`_salted_sides`)."""
+    counts = index.groupBy("token").agg(F.count(F.lit(1)).alias("_postings"))
+    counted = index.join(counts, "token")
+    a, b = _salted_sides(
+        counted.select(F.col("token").alias("_tok_a"), F.col("record_id").alias("id_a"),
+                       F.col("pos").alias("pos_a"), F.col("size").alias("size_a"), "_postings"),
+        counted.select(F.col("token").alias("_tok_b"), F.col("record_id").alias("id_b"),
+                       F.col("pos").alias("pos_b"), F.col("size").alias("size_b"), "_postings"),
+        F.col("_postings"))
+    cond = (F.col("_tok_a") == F.col("_tok_b")) & (F.col("_sa_a") == F.col("_sa_b")) \
+        & (F.col("_sb_a") == F.col("_sb_b")) & (F.col("id_a") < F.col("id_b"))
+    return a.join(b, cond).select(F.col("_tok_a").alias("token"), "id_a", "pos_a", "size_a",
+                                  "id_b", "pos_b", "size_b")
+
+
+#: A frequent token's pair grid is cut into cells of about this many postings per side.
+SALT_CELL = 2048
+#: At most this many slices per side (so at most its square of cells per token).
+MAX_SALTS = 64
+
+
+def _salted_sides(a: DataFrame, b: DataFrame, postings_a: Column,
+                  postings_b: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Two-dimensional salting of a self-join on a token.
+
+    A token with n postings gets k = ceil(n / SALT_CELL) slices (at most MAX_SALTS); a
+    posting of the probe side sits in slice ``hash(id) mod k`` of the first dimension
+    and is copied to all k slices of the second, and the build side the other way
+    round.  A pair of postings then meets in exactly one of the k*k cells, each cell
+    holds about SALT_CELL postings per side, and tokens with at most SALT_CELL postings
+    are not copied at all.  ``a`` and ``b`` carry ``id_a`` / ``id_b``.
+    """
+    postings_b = postings_a if postings_b is None else postings_b
+
+    def slices(n: Column) -> Column:
+        return F.least(F.lit(MAX_SALTS), F.greatest(F.lit(1), F.ceil(n / F.lit(SALT_CELL)))).cast("int")
+
+    ka, kb = slices(postings_a), slices(postings_b)
+    a = a.withColumn("_k", ka) \
+        .withColumn("_sa_a", F.pmod(F.xxhash64("id_a"), F.col("_k")).cast("int")) \
+        .withColumn("_sb_a", F.explode(F.sequence(F.lit(0), F.col("_k") - 1))).drop("_k")
+    b = b.withColumn("_k", kb) \
+        .withColumn("_sb_b", F.pmod(F.xxhash64("id_b"), F.col("_k")).cast("int")) \
+        .withColumn("_sa_b", F.explode(F.sequence(F.lit(0), F.col("_k") - 1))).drop("_k")
+    return a, b
 
 
 def required_overlap(size_a: Column, size_b: Column, frac: Fraction) -> Column:
@@ -151,10 +198,16 @@ def _bucket_base(frac: Fraction) -> float:
 
 
 def _indexed(records: DataFrame, frac: Fraction, freq: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """``(ordered, index)`` for the non-empty records."""
-    ordered = order_tokens_by_rarity(records, freq).where(F.col("size") > 0)
-    index = prefix_index(record_prefixes(ordered, float(frac)))
-    return ordered, index
+    """``(ordered, index)`` for the non-empty records; index rows carry ``freq``, the
+    token's record count, an upper bound of its postings."""
+    ordered = _ordered_with_freqs(records, freq).where(F.col("size") > 0)
+    plen = prefix_length(F.col("size"), frac).cast("int")
+    index = ordered.select(
+        "record_id", "size",
+        F.posexplode(F.slice(F.arrays_zip("tokens", "freqs"), 1, plen)).alias("pos", "_tf")) \
+        .select(F.col("_tf.tokens").alias("token"), "record_id", F.col("pos").cast("bigint").alias("pos"),
+                "size", F.col("_tf.freqs").alias("freq"))
+    return ordered.drop("freqs"), index
 
 
 def _filtered_candidates(probe: DataFrame, build: DataFrame, frac: Fraction,
@@ -172,16 +225,18 @@ def _filtered_candidates(probe: DataFrame, build: DataFrame, frac: Fraction,
     hi = F.floor(F.col("size") * F.lit(q) / F.lit(p)).cast("bigint")
     a = probe.select(
         F.col("token").alias("_tok_a"), F.col("record_id").alias("id_a"),
-        F.col("pos").alias("pos_a"), F.col("size").alias("size_a"),
+        F.col("pos").alias("pos_a"), F.col("size").alias("size_a"), "freq",
         F.explode(F.sequence(_size_bucket(lo, base), _size_bucket(hi, base))).alias("_bkt_a"))
     b = build.select(
         F.col("token").alias("_tok_b"), F.col("record_id").alias("id_b"),
-        F.col("pos").alias("pos_b"), F.col("size").alias("size_b"),
+        F.col("pos").alias("pos_b"), F.col("size").alias("size_b"), "freq",
         _size_bucket(F.col("size"), base).alias("_bkt_b"))
+    a, b = _salted_sides(a, b, F.col("freq"))
     ids_ok = (F.col("id_a") < F.col("id_b")) if ordered_pairs else (F.col("id_a") != F.col("id_b"))
-    cond = (F.col("_tok_a") == F.col("_tok_b")) & (F.col("_bkt_a") == F.col("_bkt_b")) & ids_ok \
+    cond = (F.col("_tok_a") == F.col("_tok_b")) & (F.col("_bkt_a") == F.col("_bkt_b")) \
+        & (F.col("_sa_a") == F.col("_sa_b")) & (F.col("_sb_a") == F.col("_sb_b")) & ids_ok \
         & positional_ok(F.col("pos_a"), F.col("size_a"), F.col("pos_b"), F.col("size_b"), frac)
-    pairs = a.join(b, cond).select("id_a", "id_b")
+    pairs = a.drop("freq").join(b.drop("freq"), cond).select("id_a", "id_b")
     if not ordered_pairs:
         pairs = pairs.select(F.least("id_a", "id_b").alias("id_a"),
                              F.greatest("id_a", "id_b").alias("id_b"))

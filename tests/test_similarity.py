@@ -143,3 +143,19 @@ def test_top_k_partners(spark):
     pairs = similarity.set_similarity_join(frame(spark, SETS), 0.5)
     top = similarity.top_k_partners(pairs, 2).where("record_id = 1").orderBy("rank").collect()
     assert [(r.partner_id, r.similarity) for r in top] == [(3, 1.0), (10, 0.8)]
+
+
+def test_salted_cells_find_the_same_pairs(spark, monkeypatch):
+    # Tiny cells force every token of this collection to be split into salted slices.
+    monkeypatch.setattr(similarity, "SALT_CELL", 1)
+    monkeypatch.setattr(similarity, "MAX_SALTS", 3)
+    sets = {i: [0, 1, i % 5 + 2, i % 7 + 10] for i in range(40)}
+    sets.update({100: [0], 101: [0], 102: [0, 1]})
+    assert join(frame(spark, sets), 0.5) == brute(sets, 0.5)
+    index = similarity.prefix_index(similarity.record_prefixes(
+        similarity.order_tokens_by_rarity(frame(spark, sets)), 0.5))
+    rows = index.collect()
+    expected = sorted((a.token, a.record_id, b.record_id) for a in rows for b in rows
+                      if a.token == b.token and a.record_id < b.record_id)
+    got = sorted((r.token, r.id_a, r.id_b) for r in similarity.candidate_pairs(index).collect())
+    assert got == expected
