@@ -431,6 +431,198 @@ FROM w WHERE epoch_us(ingest_ts) <= epoch_us(window_start) + 3 * 3600000000
 GROUP BY window_start, dst
 """
 
+# Graph traversals are recursive CTEs keyed by node (DuckDB's USING KEY): each step
+# reads the rows changed in the previous step, and a node's row is replaced only by a
+# strictly better one, so the recursion ends when nothing improves.
+
+# Edges that carry a weight, the lightest per (src, dst); a heavier parallel edge or
+# a repeat can never be on a shortest route.
+_WEIGHTED = """
+wedges AS (SELECT src, dst, min(weight) AS weight FROM road_edges
+           WHERE weight IS NOT NULL GROUP BY src, dst)
+"""
+
+# Requested targets: distinct probe nodes of kind 'target'.
+_TARGETS = """
+targets AS (SELECT DISTINCT node AS target FROM probes WHERE kind = 'target')
+"""
+
+# Least total weight from every node to every target, over ``wedges``.
+_DISTANCES = """
+dist(target, node, distance) USING KEY (target, node) AS (
+  SELECT target, target, CAST(0.0 AS DOUBLE) FROM targets
+  WHERE target IN (SELECT src FROM wedges UNION SELECT dst FROM wedges)
+  UNION
+  SELECT c.target, c.node, c.distance FROM (
+    SELECT d.target, e.src AS node, min(d.distance + e.weight) AS distance
+    FROM dist d JOIN wedges e ON e.dst = d.node GROUP BY d.target, e.src) c
+  LEFT JOIN recurring.dist r ON r.target = c.target AND r.node = c.node
+  WHERE r.node IS NULL OR c.distance < r.distance)
+"""
+
+# Least total weight, then fewest edges, then the smallest node sequence (compared
+# id by id), from every node to every target, over ``wedges``.
+_ROUTES = """
+routes(target, node, distance, hops, path) USING KEY (target, node) AS (
+  SELECT target, target, CAST(0.0 AS DOUBLE), CAST(0 AS BIGINT), [target] FROM targets
+  WHERE target IN (SELECT src FROM wedges UNION SELECT dst FROM wedges)
+  UNION
+  SELECT c.target, c.node, c.best.distance, c.best.hops, c.best.path FROM (
+    SELECT d.target, e.src AS node,
+           min({'distance': d.distance + e.weight, 'hops': d.hops + 1,
+                'path': list_prepend(e.src, d.path)}) AS best
+    FROM routes d JOIN wedges e ON e.dst = d.node GROUP BY d.target, e.src) c
+  LEFT JOIN recurring.routes r ON r.target = c.target AND r.node = c.node
+  WHERE r.node IS NULL
+     OR c.best < {'distance': r.distance, 'hops': r.hops, 'path': r.path})
+"""
+
+_HUB_AS_TARGET = """
+targets AS (SELECT node AS target FROM hub)
+"""
+
+DISTANCES_TO_HUB = f"""
+WITH RECURSIVE {_HUB.strip()}, {_HUB_AS_TARGET.strip()}, {_WEIGHTED.strip()},
+{_DISTANCES.strip()}
+SELECT node, distance FROM dist
+"""
+
+DISTANCES_TO_EACH_TARGET = f"""
+WITH RECURSIVE {_TARGETS.strip()}, {_WEIGHTED.strip()},
+{_DISTANCES.strip()}
+SELECT target, node, distance FROM dist
+"""
+
+ROUTES_TO_HUB = f"""
+WITH RECURSIVE {_HUB.strip()}, {_HUB_AS_TARGET.strip()}, {_WEIGHTED.strip()},
+{_ROUTES.strip()}
+SELECT node, distance, array_to_string(path, '->') AS path, hops FROM routes
+"""
+
+ROUTES_TO_EACH_TARGET = f"""
+WITH RECURSIVE {_TARGETS.strip()}, {_WEIGHTED.strip()},
+{_ROUTES.strip()}
+SELECT target, node, distance, array_to_string(path, '->') AS path, hops FROM routes
+"""
+
+NEXT_HOPS_TO_HUB = f"""
+WITH RECURSIVE {_HUB.strip()}, {_HUB_AS_TARGET.strip()}, {_WEIGHTED.strip()},
+{_ROUTES.strip()}
+SELECT node, path[2] AS next_hop, distance, hops FROM routes WHERE hops > 0
+"""
+
+ROUTE_LINES_TO_HUB = f"""
+SELECT CAST(row_number() OVER (ORDER BY node) AS BIGINT) AS line_no,
+       CAST(node AS VARCHAR) || chr(9) || CAST(distance AS VARCHAR) || chr(9) || path AS line
+FROM ({ROUTES_TO_HUB})
+"""
+
+# The latest measurement of every segment (as in LATEST_MEASUREMENT_PER_SEGMENT) plus
+# the rows without a segment id, then distances to the hub of the whole feed.
+DISTANCES_TO_HUB_FROM_SNAPSHOT = f"""
+WITH RECURSIVE {_HUB.strip()}, {_HUB_AS_TARGET.strip()},
+current_rows AS (
+  SELECT src, dst, weight FROM road_edges
+  WHERE edge_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY edge_id
+    ORDER BY ingest_ts DESC, event_ts DESC, weight DESC NULLS LAST, src, dst) = 1
+  UNION ALL
+  SELECT src, dst, weight FROM road_edges WHERE edge_id IS NULL),
+wedges AS (SELECT src, dst, min(weight) AS weight FROM current_rows
+           WHERE weight IS NOT NULL GROUP BY src, dst),
+{_DISTANCES.strip()}
+SELECT node, distance FROM dist
+"""
+
+HOP_LEVELS_FROM_HUB = f"""
+WITH RECURSIVE {_HUB.strip()},
+levels(node, level) USING KEY (node) AS (
+  SELECT node, CAST(0 AS BIGINT) FROM hub
+  WHERE node IN (SELECT src FROM road_edges UNION SELECT dst FROM road_edges)
+  UNION
+  SELECT c.node, c.level FROM (
+    SELECT e.dst AS node, min(l.level + 1) AS level
+    FROM levels l JOIN road_edges e ON e.src = l.node GROUP BY e.dst) c
+  LEFT JOIN recurring.levels r ON r.node = c.node
+  WHERE r.node IS NULL OR c.level < r.level)
+SELECT node, level FROM levels
+"""
+
+# Smallest-label propagation over undirected links; a label only ever decreases.
+_COMPONENT_LABELS = """
+labels(node, label) USING KEY (node) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT c.node, c.label FROM (
+    SELECT k.v AS node, min(l.label) AS label
+    FROM labels l JOIN links k ON k.u = l.node GROUP BY k.v) c
+  JOIN recurring.labels r ON r.node = c.node
+  WHERE c.label < r.label)
+"""
+
+COMPONENTS_OF_FEED_GRAPH = f"""
+WITH RECURSIVE
+nodes AS (SELECT src AS node FROM road_edges UNION SELECT dst FROM road_edges),
+links AS (SELECT src AS u, dst AS v FROM road_edges WHERE src <> dst
+          UNION SELECT dst, src FROM road_edges WHERE src <> dst),
+{_COMPONENT_LABELS.strip()}
+SELECT node, label AS component_id,
+       CAST(count(*) OVER (PARTITION BY label) AS BIGINT) AS component_size
+FROM labels
+"""
+
+INCOMING_EDGE_LISTS = """
+SELECT dst AS node,
+       list({'src': src, 'weight': weight} ORDER BY src, weight) AS in_edges,
+       CAST(count(*) AS BIGINT) AS in_degree
+FROM road_edges WHERE weight IS NOT NULL GROUP BY dst
+"""
+
+NEAR_DUPLICATE_BASKET_CLUSTERS = f"""
+WITH RECURSIVE {_BASKET_TOKENS.strip()},
+{_PAIR_OVERLAPS.strip()},
+pairs AS (SELECT id_a, id_b FROM scored WHERE 5 * o >= 4 * u),
+nodes AS (SELECT id_a AS node FROM pairs UNION SELECT id_b FROM pairs),
+links AS (SELECT id_a AS u, id_b AS v FROM pairs UNION SELECT id_b, id_a FROM pairs),
+{_COMPONENT_LABELS.strip()}
+SELECT node AS record_id, label AS cluster_id,
+       CAST(count(*) OVER (PARTITION BY label) AS BIGINT) AS cluster_size
+FROM labels
+"""
+
+ROUTES_FROM_LINES_TO_TOP_DESTINATION = f"""
+WITH RECURSIVE {_EDGE_FIELDS.strip()},
+hub AS (SELECT dst AS node FROM edges GROUP BY dst ORDER BY count(*) DESC, dst LIMIT 1),
+{_HUB_AS_TARGET.strip()},
+wedges AS (SELECT src, dst, min(weight) AS weight FROM edges
+           WHERE weight IS NOT NULL GROUP BY src, dst),
+{_ROUTES.strip()}
+SELECT node, distance, array_to_string(path, '->') AS path FROM routes
+"""
+
+# Reachability reads only the two endpoint fields: a line is an edge when it has at
+# least three fields and fields 2 and 3 are integers, whatever else it holds.
+COUNT_REACHABLE_FROM_LINES = r"""
+WITH RECURSIVE
+parsed AS (
+  SELECT f FROM (
+    SELECT CASE WHEN trim(line, E' \t\r\n\x0B\f') = '' THEN CAST([] AS VARCHAR[])
+                ELSE regexp_split_to_array(trim(regexp_replace(line, '[ \t\r\n\x0B\f]+', ' ', 'g')), ' ')
+           END AS f
+    FROM edge_lines)
+  WHERE len(f) >= 3
+    AND regexp_full_match(f[2], '[+-]?[0-9]+') AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL
+    AND regexp_full_match(f[3], '[+-]?[0-9]+') AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL),
+edges AS (SELECT CAST(f[2] AS BIGINT) AS src, CAST(f[3] AS BIGINT) AS dst FROM parsed),
+hub AS (SELECT dst AS node FROM edges GROUP BY dst ORDER BY count(*) DESC, dst LIMIT 1),
+reached(node) AS (
+  SELECT node FROM hub
+  UNION
+  SELECT e.dst FROM reached r JOIN edges e ON e.src = r.node)
+SELECT CAST(count(*) AS BIGINT) AS reachable_count
+FROM reached WHERE node <> (SELECT node FROM hub)
+"""
+
 #: Reference SQL by query name.
 BY_QUERY = {
     "avg_incoming_weight": MEAN_INCOMING_WEIGHT,
@@ -481,4 +673,18 @@ BY_QUERY = {
     "streaming_windowed_incoming_average": HOURLY_INCOMING_MEAN_ON_TIME,
     "streaming_reachable_from": NODES_REACHABLE_FROM_HUB,
     "streaming_set_similarity_join": BASKET_PAIRS_AT_HALF,
+    "shortest_distances_to": DISTANCES_TO_HUB,
+    "shortest_distances_multi_target": DISTANCES_TO_EACH_TARGET,
+    "shortest_paths_to": ROUTES_TO_HUB,
+    "shortest_paths_multi_target": ROUTES_TO_EACH_TARGET,
+    "next_hop_table": NEXT_HOPS_TO_HUB,
+    "write_shortest_paths": ROUTE_LINES_TO_HUB,
+    "shortest_distances_from_snapshot": DISTANCES_TO_HUB_FROM_SNAPSHOT,
+    "streaming_shortest_distances_to": DISTANCES_TO_HUB_FROM_SNAPSHOT,
+    "breadth_first_levels": HOP_LEVELS_FROM_HUB,
+    "weakly_connected_components": COMPONENTS_OF_FEED_GRAPH,
+    "reverse_adjacency": INCOMING_EDGE_LISTS,
+    "near_duplicate_clusters": NEAR_DUPLICATE_BASKET_CLUSTERS,
+    "shortest_paths_to_target_job": ROUTES_FROM_LINES_TO_TOP_DESTINATION,
+    "reachable_count_job": COUNT_REACHABLE_FROM_LINES,
 }
