@@ -23,14 +23,20 @@ def connected_components(edges: DataFrame, a: str = "src", b: str = "dst",
     edges taken as undirected.  A node whose only edges are self-loops is a component
     of its own."""
     spark = edges.sparkSession
-    ends = edges.select(F.col(a).alias("u"), F.col(b).alias("v")) \
-        .where(F.col("u").isNotNull() & F.col("v").isNotNull())
+    store = RoundTables(spark, state_dir, "components")
+    # The endpoints are written once, so an expensive input (such as a similarity
+    # join) is computed a single time and a restarted run starts from the table.
+    written = store.latest("ends")
+    if written:
+        ends = store.read(written[1])
+    else:
+        ends = store.write(edges.select(F.col(a).alias("u"), F.col(b).alias("v"))
+                           .where(F.col("u").isNotNull() & F.col("v").isNotNull()), 0, "ends")
     nodes = ends.select(F.explode(F.array("u", "v")).alias("node")).distinct()
     links = ends.where(F.col("u") != F.col("v"))
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     und = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct() \
         .repartition(n, "v").persist(StorageLevel.MEMORY_AND_DISK)
-    store = RoundTables(spark, state_dir, "components")
     try:
         latest = store.latest("round")
         if latest:

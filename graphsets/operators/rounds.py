@@ -55,7 +55,7 @@ class RoundTables:
         path = join_path(self.folder, f"{name}={number:06d}-{uuid.uuid4().hex[:8]}")
         df.write.mode("errorifexists").parquet(path)
         self._written.setdefault(name, {})[number] = path
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def write_counted(self, df: DataFrame, number: int, name: str = "round",
                       condition=None) -> tuple[DataFrame, int]:
