@@ -137,6 +137,16 @@ def test_components_of_fixture(graph):
     assert got == {0: 0, 1: 0, 2: 0, 3: 0, 4: 0, 7: 0, 8: 0, 10: 0, 5: 5, 6: 5}
 
 
+def test_components_resume_from_the_written_endpoints(spark, graph, scratch_dir):
+    first = {r.node: (r.component_id, r.component_size)
+             for r in components.connected_components(graph, state_dir=scratch_dir).collect()}
+    # A rerun over the same folder starts from the stored endpoints and rounds, so it
+    # gives the same labels even when handed no edges at all.
+    again = {r.node: (r.component_id, r.component_size)
+             for r in components.connected_components(graph.limit(0), state_dir=scratch_dir).collect()}
+    assert again == first and len(first) == 10
+
+
 # ---------------------------------------------------------------- brute force
 
 def brute_routes(triples, target):
