@@ -590,6 +590,30 @@ SELECT node AS record_id, label AS cluster_id,
 FROM labels
 """
 
+# Bellman-Ford cut off after |V| steps: without a negative cycle every improvement
+# happens within |V| - 1 steps, so a target whose routes still improve at step |V| has a
+# negative-weight cycle on some route to it.
+NEGATIVE_CYCLES_PER_TARGET = f"""
+WITH RECURSIVE {_TARGETS.strip()}, {_WEIGHTED.strip()},
+nv AS (SELECT count(*) AS n FROM (SELECT src AS v FROM wedges UNION SELECT dst FROM wedges)),
+dist(target, node, distance, step) USING KEY (target, node) AS (
+  SELECT target, target, CAST(0.0 AS DOUBLE), CAST(0 AS BIGINT) FROM targets
+  WHERE target IN (SELECT src FROM wedges UNION SELECT dst FROM wedges)
+  UNION
+  SELECT c.target, c.node, c.distance, c.step FROM (
+    SELECT d.target, e.src AS node, min(d.distance + e.weight) AS distance, max(d.step) + 1 AS step
+    FROM dist d JOIN wedges e ON e.dst = d.node
+    WHERE d.step < (SELECT n FROM nv)
+    GROUP BY d.target, e.src) c
+  LEFT JOIN recurring.dist r ON r.target = c.target AND r.node = c.node
+  WHERE r.node IS NULL OR c.distance < r.distance)
+SELECT t.target,
+       coalesce(max(d.step) >= (SELECT n FROM nv), false) AS has_negative_cycle,
+       t.target IN (SELECT src FROM road_edges UNION SELECT dst FROM road_edges) AS in_graph
+FROM targets t LEFT JOIN dist d ON d.target = t.target
+GROUP BY t.target
+"""
+
 ROUTES_FROM_LINES_TO_TOP_DESTINATION = f"""
 WITH RECURSIVE {_EDGE_FIELDS.strip()},
 hub AS (SELECT dst AS node FROM edges GROUP BY dst ORDER BY count(*) DESC, dst LIMIT 1),
@@ -687,4 +711,5 @@ BY_QUERY = {
     "near_duplicate_clusters": NEAR_DUPLICATE_BASKET_CLUSTERS,
     "shortest_paths_to_target_job": ROUTES_FROM_LINES_TO_TOP_DESTINATION,
     "reachable_count_job": COUNT_REACHABLE_FROM_LINES,
+    "negative_cycle_check": NEGATIVE_CYCLES_PER_TARGET,
 }

@@ -47,3 +47,25 @@ ODD_SUBSET = ["avg_incoming_weight", "weight_partials", "node_degree_summary",
 @pytest.mark.parametrize("name", ODD_SUBSET)
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     _check(spark, odd, name)
+
+
+def test_negative_cycle_sql_and_spark_agree_on_a_graph_with_one(spark):
+    import duckdb
+
+    from graphsets.operators import traversal
+
+    # A hand-made graph: 1 -> 0 -> 1 weighs -1 in total, 5 -> 6 stands apart, 9 -> 8 has
+    # no weight and 42 is in no edge.
+    edges = [(1, 0, 1.0), (0, 1, -2.0), (5, 6, 1.0), (9, 8, None)]
+    targets = [0, 6, 8, 42]
+    con = duckdb.connect()
+    con.execute("CREATE TABLE road_edges (src BIGINT, dst BIGINT, weight DOUBLE)")
+    con.executemany("INSERT INTO road_edges VALUES (?, ?, ?)", edges)
+    con.execute("CREATE TABLE probes (node BIGINT, kind VARCHAR)")
+    con.executemany("INSERT INTO probes VALUES (?, 'target')", [(t,) for t in targets])
+    expected = con.execute(BY_QUERY["negative_cycle_check"]).fetchall()
+    assert sorted(expected) == [(0, True, True), (6, False, True), (8, False, True), (42, False, False)]
+    got = traversal.negative_cycle_check(
+        spark.createDataFrame(edges, "src bigint, dst bigint, weight double"),
+        spark.createDataFrame([(t,) for t in targets], "target bigint")).collect()
+    assert rows_differ(got, expected) is None
