@@ -41,7 +41,9 @@ ODD_SUBSET = ["avg_incoming_weight", "weight_partials", "node_degree_summary",
               "edge_feed_quality_report", "latest_edge_snapshot", "reachable_count",
               "clean_basket_sets", "token_frequencies", "jaccard_scores", "set_similarity_join",
               "read_edge_list", "quarantine_bad_edge_lines", "read_set_records",
-              "quarantine_bad_set_lines", "title_similarity_join_exact_words"]
+              "quarantine_bad_set_lines", "title_similarity_join_exact_words",
+              "shortest_paths_to", "shortest_distances_from_snapshot",
+              "weakly_connected_components", "near_duplicate_clusters"]
 
 
 @pytest.mark.parametrize("name", ODD_SUBSET)
