@@ -71,3 +71,15 @@ def test_negative_cycle_sql_and_spark_agree_on_a_graph_with_one(spark):
         spark.createDataFrame(edges, "src bigint, dst bigint, weight double"),
         spark.createDataFrame([(t,) for t in targets], "target bigint")).collect()
     assert rows_differ(got, expected) is None
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "sf0.01", "odd"])
+def test_distinct_vertex_estimate_is_within_five_percent(spark, data_root, folder_name):
+    import os
+
+    folder = os.path.join(data_root, folder_name)
+    estimate = graph_queries.approx_distinct_vertices(spark, folder).collect()[0]["approx_vertices"]
+    exact = duck(folder).execute(
+        "SELECT count(DISTINCT v) FROM (SELECT src AS v FROM road_edges UNION ALL "
+        "SELECT dst FROM road_edges)").fetchone()[0]
+    assert abs(estimate - exact) <= 0.05 * exact
