@@ -5,15 +5,19 @@ Each round every node takes the smallest label among itself and its neighbours
 hot spot after the partial aggregation), then jumps to its label's label.  Labels are
 always ids of nodes in the same component and only decrease, so the fixed point
 labels each component with its smallest id; the jump makes label chains collapse
-geometrically instead of one hop per round.  Rounds are written as tables.
+geometrically instead of one hop per round.  Rounds are written as tables.  The
+undirected links are partitioned once on the neighbour, with the links of a very
+high-degree node spread over several partitions
+(:mod:`graphsets.operators.partitioning`), so no round reshuffles them and no task
+holds all of a hub's links.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphsets.operators.partitioning import partition_with_hot_keys, probe_salts
 from graphsets.operators.rounds import RoundTables
 
 
@@ -34,9 +38,8 @@ def connected_components(edges: DataFrame, a: str = "src", b: str = "dst",
                            .where(F.col("u").isNotNull() & F.col("v").isNotNull()), 0, "ends")
     nodes = ends.select(F.explode(F.array("u", "v")).alias("node")).distinct()
     links = ends.where(F.col("u") != F.col("v"))
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    und = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct() \
-        .repartition(n, "v").persist(StorageLevel.MEMORY_AND_DISK)
+    und, hot = partition_with_hot_keys(
+        links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct(), "v", "u")
     try:
         latest = store.latest("round")
         if latest:
@@ -48,8 +51,8 @@ def connected_components(edges: DataFrame, a: str = "src", b: str = "dst",
             labels, changed = store.write_counted(nodes.select(
                 "node", F.col("node").alias("label"), F.lit(True).alias("changed")), 0)
         while changed > 0:
-            nb = und.join(labels.select(F.col("node").alias("v"), "label"), "v") \
-                .groupBy(F.col("u").alias("node")).agg(F.min("label").alias("_m"))
+            nb = probe_salts(labels.select(F.col("node").alias("v"), "label"), "v", hot) \
+                .join(und, ["v", "_salt"]).groupBy(F.col("u").alias("node")).agg(F.min("label").alias("_m"))
             step = labels.select("node", F.col("label").alias("_old")).join(nb, "node", "left") \
                 .select("node", "_old", F.least("_old", F.coalesce("_m", "_old")).alias("label"))
             hop = step.select(F.col("node").alias("label"), F.col("label").alias("_jump"))

@@ -6,9 +6,10 @@ a node exists if an edge names it.
 
 Every loop is frontier-based: a round joins only the nodes that changed in the
 previous round to their edges, aggregates per node, and compares with the state.
-The edge table is de-duplicated once, hash-partitioned on the join key and
-persisted; a small frontier is broadcast by adaptive execution after it measures
-the frontier, so the edges are not shuffled again.  Each round's state is written as
+The edge table is de-duplicated once, hash-partitioned on the join key (with hot
+keys split over several partitions, see :mod:`graphsets.operators.partitioning`) and
+persisted, so no round shuffles the edges again; a small frontier is broadcast by
+adaptive execution after it measures it.  Each round's state is written as
 a table (see :mod:`graphsets.operators.rounds`), which keeps plans short, survives
 executor loss and lets a stopped job resume.  Only one number per round (the size of
 the new frontier) reaches the driver.
@@ -16,10 +17,10 @@ the new frontier) reaches the driver.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphsets.operators.partitioning import partition_with_hot_keys, probe_salts
 from graphsets.operators.rounds import RoundTables
 
 
@@ -54,11 +55,6 @@ def reverse_adjacency(edges: DataFrame, src: str = "src", dst: str = "dst",
         .alias("in_edges")).withColumn("in_degree", F.size("in_edges").cast("bigint"))
 
 
-def _partitioned(df: DataFrame, key: str) -> DataFrame:
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, key).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def _nodes_in_graph(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """The rows of ``nodes`` (column ``node``) named by some edge of ``pairs``."""
     as_src = nodes.join(pairs.select(F.col("src").alias("node")), "node", "left_semi")
@@ -82,7 +78,7 @@ def bfs_levels(edges: DataFrame, sources: DataFrame, src: str = "src", dst: str
     spark = edges.sparkSession
     pairs = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")) \
         .where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
-    adj = _partitioned(pairs, "src")
+    adj, hot = partition_with_hot_keys(pairs, "src", "dst")
     store = RoundTables(spark, state_dir, "bfs")
     done = store.all_complete("level")
     try:
@@ -100,8 +96,8 @@ def bfs_levels(edges: DataFrame, sources: DataFrame, src: str = "src", dst: str
             if max_rounds is not None and level >= max_rounds:
                 raise RuntimeError(f"breadth-first search did not finish in {max_rounds} rounds")
             reached = store.read_all("level").select("source", "node")
-            step = levels[level].select("source", F.col("node").alias("src")).join(adj, "src") \
-                .select("source", F.col("dst").alias("node")).distinct()
+            step = probe_salts(levels[level].select("source", F.col("node").alias("src")), "src", hot) \
+                .join(adj, ["src", "_salt"]).select("source", F.col("dst").alias("node")).distinct()
             seen = reached.join(step, ["source", "node"], "left_semi")
             new = step.join(seen, ["source", "node"], "left_anti")
             level += 1
@@ -194,7 +190,7 @@ def shortest_routes(edges: DataFrame, targets: DataFrame, src: str = "src", dst:
     """
     spark = edges.sparkSession
     pairs = _weighted_pairs(edges, src, dst, weight)
-    adj = _partitioned(pairs, "dst")
+    adj, hot = partition_with_hot_keys(pairs, "dst", "src")
     store = RoundTables(spark, state_dir, "routes")
     try:
         if max_rounds is None:
@@ -219,7 +215,8 @@ def shortest_routes(edges: DataFrame, targets: DataFrame, src: str = "src", dst:
                     "a negative-weight cycle reaches a target; shortest distances are undefined")
             frontier = state.where(F.col("round") == r) \
                 .select("target", F.col("node").alias("dst"), F.col("distance").alias("d0"))
-            best = frontier.join(adj, "dst").groupBy("target", F.col("src").alias("node")).agg(
+            best = probe_salts(frontier, "dst", hot).join(adj, ["dst", "_salt"]) \
+                .groupBy("target", F.col("src").alias("node")).agg(
                 F.min(F.struct((F.col("d0") + F.col("weight")).alias("distance"),
                                F.col("dst").alias("next_hop"))).alias("c"))
             merged = state.join(best, ["target", "node"], "full_outer")

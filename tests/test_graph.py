@@ -11,7 +11,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from graphsets.operators import components, edge_stats, traversal
+from graphsets.operators import components, edge_stats, partitioning, traversal
 from graphsets.sources import edge_lines
 
 # A graph with a cycle, a self-loop, parallel edges, a node without out-edges, nodes
@@ -260,3 +260,28 @@ def test_dijkstra_agrees_on_fixture_distances(graph):
                 heapq.heappush(heap, (d + w, m))
     assert dist == {n: v[0] for n, v in ROUTES_TO_0.items()}
     assert list(itertools.islice(sorted(dist), 3)) == [0, 1, 2]
+
+
+def test_hot_hub_is_split_and_answers_do_not_change(spark, monkeypatch):
+    # With no minimum share, every key above its fair share of the edges is split.
+    monkeypatch.setattr(partitioning, "MIN_SHARE", 1)
+    # Node 0 has 29 in-edges and 30 out-edges out of 100, above the fair share of 25
+    # for four partitions, in both directions.
+    triples = [(i, 0, float(i % 3)) for i in range(1, 30)] + [(0, i, 1.0) for i in range(30, 60)] \
+        + [(i, i + 1, 2.0) for i in range(30, 59)] + [(i, i - 1, 1.0) for i in range(2, 30, 3)] \
+        + [(70, 71, 1.0), (71, 71, 0.0)]
+    edges = edges_frame(spark, triples)
+    for key, other in (("dst", "src"), ("src", "dst")):
+        adj, hot = partitioning.partition_with_hot_keys(edges.select("src", "dst"), key, other)
+        assert {r[key]: r["_k"] for r in hot.collect()}.get(0, 1) > 1
+        assert sorted((r.src, r.dst) for r in adj.collect()) == sorted((s, d) for s, d, _ in triples)
+        adj.unpersist()
+    for target in (0, 35, 71):
+        got = {r.node: (r.distance, r.path, r.hops) for r in traversal.shortest_paths(
+            edges, traversal.targets_frame(edges, target)).collect()}
+        assert got == brute_routes(triples, target)
+    got = {r.node: r.level for r in traversal.bfs_levels(
+        edges, spark.createDataFrame([(0,)], "source bigint")).collect()}
+    assert got == brute_levels([(s, d) for s, d, _ in triples], 0)
+    got = {r.node: r.component_id for r in components.connected_components(edges).collect()}
+    assert got == {n: (70 if n >= 70 else 0) for s, d, _ in triples for n in (s, d)}
