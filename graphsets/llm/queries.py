@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphsets.config import join_path, new_run_folder
-from graphsets.llm import contamination, license_scan, main_text, near_duplicates, packing, quality_rules, token_counts, token_files, url_filter
+from graphsets.llm import contamination, license_scan, main_text, near_duplicates, packing, quality_rules, repeated_passages, token_counts, token_files, url_filter
 from graphsets.sources.tables import read_table
 
 #: Verdicts for whole domains and parts of sites.
@@ -85,6 +85,14 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None =
     return packing.pack_documents(read_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json", tokenizers), end_id=0)
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What removing every passage of 400 bytes or more that occurs twice leaves of each document."""
+    left = repeated_passages.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), length=400)
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    return left.select("doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
+                       F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document stands in benchmark items: ``n_hit`` of its ``n_words`` lie in
     shared windows of 13 words; it is ``contaminated`` when that is a twentieth or more."""
