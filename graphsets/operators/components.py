@@ -1,15 +1,12 @@
 """Connected components of an undirected graph, labelled by their smallest node id.
 
-Each round every node takes the smallest label among itself and its neighbours
-(a grouped ``min``, combined map-side, so a hub with millions of neighbours is no
-hot spot after the partial aggregation), then jumps to its label's label.  Labels are
-always ids of nodes in the same component and only decrease, so the fixed point
-labels each component with its smallest id; the jump makes label chains collapse
-geometrically instead of one hop per round.  Rounds are written as tables.  The
-undirected links are partitioned once on the neighbour, with the links of a very
-high-degree node spread over several partitions
-(:mod:`graphsets.operators.partitioning`), so no round reshuffles them and no task
-holds all of a hub's links.
+Each round contracts the graph: every node moves to the neighbour that comes first in a
+random order (a grouped ``min``, combined map-side), edges follow their ends, and those that
+have become loops or repeats vanish.  So a component shrinks by a constant factor per round
+whatever its shape, a giant component soon has few edges, and only what still has to be joined
+is shuffled.  The moves of all rounds, taken one after the other, lead every node to the last
+one left of its component.  What a join reads was written before, so adaptive execution can
+split the partition of a hub.
 """
 
 from __future__ import annotations
@@ -17,52 +14,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphsets.operators.partitioning import partition_with_hot_keys, probe_salts
 from graphsets.operators.rounds import RoundTables
 
 
-def connected_components(edges: DataFrame, a: str = "src", b: str = "dst",
-                         state_dir: str | None = None) -> DataFrame:
+def connected_components(edges: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:
     """``node, component_id, component_size`` for every node named by an edge,
     edges taken as undirected.  A node whose only edges are self-loops is a component
-    of its own."""
-    spark = edges.sparkSession
-    store = RoundTables(spark, state_dir, "components")
-    # The endpoints are written once, so an expensive input (such as a similarity
-    # join) is computed a single time and a restarted run starts from the table.
-    written = store.latest("ends")
-    if written:
-        ends = store.read(written[1])
-    else:
-        ends = store.write(edges.select(F.col(a).alias("u"), F.col(b).alias("v"))
-                           .where(F.col("u").isNotNull() & F.col("v").isNotNull()), 0, "ends")
+    of its own; an edge with a null end names no node."""
+    store = RoundTables(edges.sparkSession, None, "components")
+    ends = store.write(edges.select(F.col(a).alias("u"), F.col(b).alias("v")).dropna().distinct(), 0, "edges")
     nodes = ends.select(F.explode(F.array("u", "v")).alias("node")).distinct()
-    links = ends.where(F.col("u") != F.col("v"))
-    und, hot = partition_with_hot_keys(
-        links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct(), "v", "u")
-    try:
-        latest = store.latest("round")
-        if latest:
-            r, path = latest
-            labels = store.read(path)
-            changed = labels.where("changed").limit(1).count()
+    moves, turn = [], 0
+    left, n = store.write_counted(ends.where("u != v"), 0, "left")
+    while n:
+        order = lambda node: F.struct(F.xxhash64(node, F.lit(turn)).alias("order"), F.col(node).alias("to"))
+        both = F.explode(F.array(F.struct(F.col("u").alias("node"), F.least(order("u"), order("v")).alias("first")),
+                                 F.struct(F.col("v").alias("node"), F.least(order("u"), order("v")).alias("first"))))
+        moved = store.write(left.select(both.alias("e")).groupBy("e.node").agg(F.min("e.first").alias("first"))
+                            .select("node", "first.to"), turn, "moved")
+        moves.append(moved)
+        u = moved.select(F.col("node").alias("u"), F.col("to").alias("_u"))
+        v = moved.select(F.col("node").alias("v"), F.col("to").alias("_v"))
+        turn += 1
+        left, n = store.write_counted(
+            left.join(u, "u").join(v, "v").where("_u != _v")
+            .select(F.least("_u", "_v").alias("u"), F.greatest("_u", "_v").alias("v")).distinct(), turn, "left")
+    # From the last round back, where each node of a round ends up.
+    final = None
+    for moved in reversed(moves):
+        if final is None:
+            final = moved
         else:
-            r = 0
-            labels, changed = store.write_counted(nodes.select(
-                "node", F.col("node").alias("label"), F.lit(True).alias("changed")), 0)
-        while changed > 0:
-            nb = probe_salts(labels.select(F.col("node").alias("v"), "label"), "v", hot) \
-                .join(und, ["v", "_salt"]).groupBy(F.col("u").alias("node")).agg(F.min("label").alias("_m"))
-            step = labels.select("node", F.col("label").alias("_old")).join(nb, "node", "left") \
-                .select("node", "_old", F.least("_old", F.coalesce("_m", "_old")).alias("label"))
-            hop = step.select(F.col("node").alias("label"), F.col("label").alias("_jump"))
-            jumped = step.join(hop, "label", "left").select(
-                "node", "_old", F.least("label", F.coalesce("_jump", "label")).alias("label"))
-            r += 1
-            labels, changed = store.write_counted(
-                jumped.select("node", "label", (F.col("label") != F.col("_old")).alias("changed")), r,
-                condition=F.col("changed"))
-    finally:
-        und.unpersist()
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component_id"), "component_size")
+            final = moved.join(final.select(F.col("node").alias("to"), F.col("to").alias("_end")), "to", "left") \
+                .select("node", F.coalesce("_end", "to").alias("to"))
+    if final is None:
+        return nodes.select("node", F.col("node").alias("component_id"), F.lit(1).cast("bigint").alias("component_size"))
+    placed = store.write(nodes.join(final, "node", "left").select("node", F.coalesce("to", "node").alias("to")), 0, "placed")
+    sizes = store.write(placed.groupBy("to").agg(
+        F.min("node").alias("component_id"), F.count(F.lit(1)).alias("component_size")), 0, "sizes")
+    return placed.join(sizes, "to").select("node", "component_id", "component_size")

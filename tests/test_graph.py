@@ -137,14 +137,13 @@ def test_components_of_fixture(graph):
     assert got == {0: 0, 1: 0, 2: 0, 3: 0, 4: 0, 7: 0, 8: 0, 10: 0, 5: 5, 6: 5}
 
 
-def test_components_resume_from_the_written_endpoints(spark, graph, scratch_dir):
-    first = {r.node: (r.component_id, r.component_size)
-             for r in components.connected_components(graph, state_dir=scratch_dir).collect()}
-    # A rerun over the same folder starts from the stored endpoints and rounds, so it
-    # gives the same labels even when handed no edges at all.
-    again = {r.node: (r.component_id, r.component_size)
-             for r in components.connected_components(graph.limit(0), state_dir=scratch_dir).collect()}
-    assert again == first and len(first) == 10
+def test_giant_component_among_small_ones(spark):
+    # A hub with a long tail, and many pairs.
+    hub = [(0, i) for i in range(1, 400)] + [(i, i + 1) for i in range(400, 460)] + [(399, 400)]
+    pairs = [(i, i + 1) for i in range(1000, 1400, 2)]
+    edges = spark.createDataFrame(hub + pairs, "src long, dst long")
+    got = {r.node: (r.component_id, r.component_size) for r in components.connected_components(edges).collect()}
+    assert got == {**{n: (0, 461) for n in range(461)}, **{n: (n - n % 2, 2) for n in range(1000, 1400)}}
 
 
 # ---------------------------------------------------------------- brute force
