@@ -24,6 +24,8 @@ MAX_LENGTH = 64
 _GAP = re.compile(r"(?<=[^\s▁]) (?=[^\s▁])")
 _LOOSE_END = re.compile(r"\A[\s▁]|[\s▁]\Z")
 
+_MARKS = ".,;:!?#*$%&"
+
 
 class _Irregular(Exception):
     """A word that begins or ends with white space, so its neighbours matter."""
@@ -70,7 +72,16 @@ def id_encoder(path: str):
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
-    memo = WordMemo(partial(_token_bytes, tokenizer, " "), partial(_token_bytes, tokenizer, ""))
+    marks = cache(partial(_token_bytes, tokenizer, ""))
+
+    def encode(word: str) -> bytes:
+        # Marks after letters are tokens of their own, so the letters may be known already.
+        letters = word.rstrip(_MARKS)
+        if letters != word and letters.isalpha() and len(word) <= MAX_LENGTH:
+            return memo[letters] + marks(word[len(letters):])
+        return _token_bytes(tokenizer, " ", word)
+
+    memo = WordMemo(encode, partial(_token_bytes, tokenizer, ""))
     return lambda text: b"".join(memo.parts(text)[1])
 
 
