@@ -117,15 +117,13 @@ def candidate_pairs(index: DataFrame) -> DataFrame:
 
 #: A frequent token's pair grid is cut into cells of about this many postings per side.
 SALT_CELL = 2048
-#: At most this many slices per side (so at most its square of cells per token).
-MAX_SALTS = 64
 
 
 def _salted_sides(a: DataFrame, b: DataFrame, postings_a: Column,
                   postings_b: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Two-dimensional salting of a self-join on a token.
 
-    A token with n postings gets k = ceil(n / SALT_CELL) slices (at most MAX_SALTS); a
+    A token with n postings gets k = ceil(n / SALT_CELL) slices; a
     posting of the probe side sits in slice ``hash(id) mod k`` of the first dimension
     and is copied to all k slices of the second, and the build side the other way
     round.  A pair of postings then meets in exactly one of the k*k cells, each cell
@@ -135,7 +133,7 @@ def _salted_sides(a: DataFrame, b: DataFrame, postings_a: Column,
     postings_b = postings_a if postings_b is None else postings_b
 
     def slices(n: Column) -> Column:
-        return F.least(F.lit(MAX_SALTS), F.greatest(F.lit(1), F.ceil(n / F.lit(SALT_CELL)))).cast("int")
+        return F.greatest(F.lit(1), F.ceil(n / F.lit(SALT_CELL))).cast("int")
 
     ka, kb = slices(postings_a), slices(postings_b)
     a = a.withColumn("_k", ka) \

@@ -23,7 +23,6 @@ from __future__ import annotations
 
 import argparse
 import sys
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +35,7 @@ from graphsets.sources import edge_lines as edge_text
 from graphsets.sources import set_lines as set_text
 from graphsets.sources import sinks
 from graphsets.sources.incremental import IncrementalLoader
-from graphsets.sources.text_lines import read_text_lines, write_text_folder
+from graphsets.sources.text_lines import new_version, read_text_lines, write_text_folder
 
 EDGE_SCHEMA = "file string, line_no bigint, edge_id bigint, src bigint, dst bigint, weight double"
 RECORD_SCHEMA = "file string, line_no bigint, record_id bigint, tokens array<bigint>"
@@ -52,7 +51,7 @@ def _write_quarantine(bad: DataFrame, output: str) -> None:
 
 def write_parquet_version(df: DataFrame, folder: str) -> str:
     """Write ``df`` to a new ``v-<time>-<id>`` Parquet folder under ``folder``."""
-    out = join_path(folder, f"v-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}")
+    out = join_path(folder, new_version())
     df.write.mode("errorifexists").parquet(out)
     return out
 
@@ -85,13 +84,13 @@ def shortest_paths_to_target_job(lines: DataFrame, output: str, target=None,
                                  state_dir: str | None = None) -> tuple[DataFrame, str]:
     """Least total weight and the chosen route from every node to ``target`` as
     ``node<TAB>distance<TAB>path`` lines in node order.  Rounds are kept in
-    ``state_dir`` (default: a folder under the output), so a stopped run resumes at
-    its last complete round.  A negative cycle on a route to the target raises before
+    ``state_dir``, by default a new folder under the output.  A stopped run that is given
+    its folder again, with the same lines and target, resumes at its last complete round.  A negative cycle on a route to the target raises before
     anything is written."""
     edges = _edges_and_quarantine(lines, output)
     if target is None:
         target = traversal.main_hub(edges)
-    state_dir = state_dir or join_path(output, "_rounds")
+    state_dir = state_dir or join_path(output, f"_rounds-{uuid.uuid4().hex[:12]}")
     routes = traversal.shortest_routes(edges, traversal.targets_frame(edges, target),
                                        state_dir=state_dir)
     paths = traversal.route_paths(routes, join_path(state_dir, "paths")) \

@@ -43,7 +43,7 @@ def _split_numbered(df: DataFrame, order_file: str) -> DataFrame:
     # One row per file split: the window runs over a table bounded by the split count.
     offsets = splits.select("_file", "_block", "_first",
                             F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    return tagged.join(F.broadcast(offsets), ["_file", "_block"]) \
+    return tagged.join(offsets, ["_file", "_block"]) \
         .withColumn("_pos", F.col("_offset") + (F.col("_mid") - F.col("_first")))
 
 
@@ -58,12 +58,18 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def new_version() -> str:
+    """A folder name that sorts after those given before, also within a second."""
+    now = time.time_ns()
+    second = time.strftime("%Y%m%dT%H%M%S", time.gmtime(now // 10**9))
+    return f"v-{second}.{now % 10**9:09d}-{uuid.uuid4().hex[:8]}"
+
+
 def write_text_folder(lines: DataFrame, path: str, line_col: str = "line") -> str:
     """Write one text line per row, in the DataFrame's order, to a new version folder
     under ``path``; returns that folder.  ``lines`` should be globally sorted
     (``orderBy``), which range-partitions it so that file-name order is line order."""
-    version = f"v-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-    out = join_path(path, version)
+    out = join_path(path, new_version())
     lines.select(F.col(line_col).alias("value")).write.mode("errorifexists").text(out)
     return out
 

@@ -148,7 +148,6 @@ def test_top_k_partners(spark):
 def test_salted_cells_find_the_same_pairs(spark, monkeypatch):
     # Tiny cells force every token of this collection to be split into salted slices.
     monkeypatch.setattr(similarity, "SALT_CELL", 1)
-    monkeypatch.setattr(similarity, "MAX_SALTS", 3)
     sets = {i: [0, 1, i % 5 + 2, i % 7 + 10] for i in range(40)}
     sets.update({100: [0], 101: [0], 102: [0, 1]})
     assert join(frame(spark, sets), 0.5) == brute(sets, 0.5)
