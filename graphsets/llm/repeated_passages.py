@@ -30,9 +30,9 @@ from pyspark.sql import functions as F
 from graphsets.config import join_path, new_run_folder
 from graphsets.llm.texts import map_batches, mixed, text_slices, utf8_bytes
 
-#: Most contexts of one anchor that are sorted in one task; at ``length`` 400 they take 14 MB.
+#: Most contexts of one anchor that are sorted in one task; at ``length`` 400 they take 70 MB.
 #: Counting strings instead makes a row for each of the 300 strings of a context.
-GROUP = 20_000
+GROUP = 100_000
 #: Bytes of a long text that are hashed at one time; places in it must fit 24 bits.
 PIECE = 4 << 20
 
