@@ -1,12 +1,11 @@
 """Connected components of an undirected graph, labelled by their smallest node id.
 
-Each round contracts the graph: every node moves to the neighbour that comes first in a
-random order (a grouped ``min``, combined map-side), edges follow their ends, and those that
-have become loops or repeats vanish.  So a component shrinks by a constant factor per round
-whatever its shape, a giant component soon has few edges, and only what still has to be joined
-is shuffled.  The moves of all rounds, taken one after the other, lead every node to the last
-one left of its component.  What a join reads was written before, so adaptive execution can
-split the partition of a hub.
+Each round contracts the graph: every node moves to the one that comes first in a random order
+among its neighbours and theirs (two grouped ``min``, combined map-side), edges follow their
+ends, and those that have become loops or repeats vanish.  A star is done in one round, a giant
+component soon has few edges, and only what still has to be joined is shuffled.  The moves of
+all rounds, taken one after the other, lead every node to the last one left of its component.
+What a join reads was written before, so adaptive execution can split the partition of a hub.
 """
 
 from __future__ import annotations
@@ -28,10 +27,11 @@ def connected_components(edges: DataFrame, a: str = "src", b: str = "dst") -> Da
     left, n = store.write_counted(ends.where("u != v"), 0, "left")
     while n:
         order = lambda node: F.struct(F.xxhash64(node, F.lit(turn)).alias("order"), F.col(node).alias("to"))
-        both = F.explode(F.array(F.struct(F.col("u").alias("node"), F.least(order("u"), order("v")).alias("first")),
-                                 F.struct(F.col("v").alias("node"), F.least(order("u"), order("v")).alias("first"))))
-        moved = store.write(left.select(both.alias("e")).groupBy("e.node").agg(F.min("e.first").alias("first"))
-                            .select("node", "first.to"), turn, "moved")
+        toward = lambda u, v: F.struct(F.col(u).alias("node"), F.col(v).alias("next"), F.least(order("u"), order("v")).alias("first"))
+        both = left.select(F.explode(F.array(toward("u", "v"), toward("v", "u"))).alias("e")).select("e.*")
+        near = store.write(both.groupBy("node").agg(F.min("first").alias("first")), turn, "near")
+        moved = store.write(both.select("node", "next").join(near.select(F.col("node").alias("next"), "first"), "next")
+                            .groupBy("node").agg(F.min("first").alias("first")).select("node", "first.to"), turn, "moved")
         moves.append(moved)
         u = moved.select(F.col("node").alias("u"), F.col("to").alias("_u"))
         v = moved.select(F.col("node").alias("v"), F.col("to").alias("_v"))
