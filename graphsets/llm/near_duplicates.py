@@ -164,14 +164,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         source.select(F.xxhash64("text").alias("text_key"), "text")
         .join(posts.select("text_key", "set_id").distinct(), "text_key").dropDuplicates(["set_id"]).select("set_id", "text"), "texts")
 
-    links = None
+    links = groups = None
     for turn in range(PIVOT_ROUNDS + 1):
         if links is None:
             members = posts.withColumns({"component": F.col("set_id"), "size": F.lit(1).cast("bigint")})
         else:
-            groups = connected_components(links, "a", "b").select(
-                F.col("node").alias("set_id"), F.col("component_id").alias("found"), F.col("component_size").alias("n"))
-            members = posts.join(groups, "set_id", "left").select(
+            groups = connected_components(links, "a", "b")
+            named = groups.select(F.col("node").alias("set_id"), F.col("component_id").alias("found"), F.col("component_size").alias("n"))
+            members = posts.join(named, "set_id", "left").select(
                 posts["*"], F.coalesce("found", "set_id").alias("component"), F.coalesce("n", F.lit(1)).alias("size"))
         members = written(members, f"members={turn}")
         # The first time the most typical member, later also others for each list.
@@ -189,7 +189,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         pairs = x.join(y, (F.col("x.value") == F.col("y.value")) & differ & _may_match("x", "y", matches, percent)) \
             .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
         found = written(_confirm(pairs, texts, shingle_words, percent), f"links={turn}")
-        links = found if links is None else links.unionByName(found)
+        # What was joined before needs one link for each member only.
+        links = found if groups is None else found.unionByName(groups.select(F.col("node").alias("a"), F.col("component_id").alias("b")))
 
     groups = connected_components(links, "a", "b").select(F.col("node").alias("set_id"), F.col("component_id").alias("found"))
     member = signed.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left") \
