@@ -27,6 +27,16 @@ def avg_incoming_weight(edges: DataFrame, src: str = "src", dst: str = "dst",
         .agg(F.avg(weight).alias("avg_weight"))
 
 
+def weight_quantiles(edges: DataFrame, dst: str = "dst", weight: str = "weight") -> DataFrame:
+    """``node, edge_count, median_weight, p95_weight`` over each node's incoming edges.
+
+    Both quantiles are weights of the node, at most a thousandth of its edges off the exact
+    rank; a node with very many edges is merged from small summaries, never gathered."""
+    return weighted(edges, weight).groupBy(F.col(dst).alias("node")).agg(
+        F.count(weight).alias("edge_count"), F.percentile_approx(weight, [0.5, 0.95], 1000).alias("q")) \
+        .select("node", "edge_count", F.col("q")[0].alias("median_weight"), F.col("q")[1].alias("p95_weight"))
+
+
 def avg_outgoing_weight(edges: DataFrame, src: str = "src", dst: str = "dst",
                         weight: str = "weight") -> DataFrame:
     """``node, avg_weight``: mean weight of each node's outgoing edges."""

@@ -267,6 +267,17 @@ def set_similarity_join(records: DataFrame, t: float) -> DataFrame:
     return similar_pairs_scored(records, t).select("id_a", "id_b", "similarity")
 
 
+def similarity_join_two(records: DataFrame, others: DataFrame, t: float) -> DataFrame:
+    """``id_a, id_b, similarity``: every pair of a record of ``records`` and one of
+    ``others`` with Jaccard similarity >= t.  Ids of the two tables are unrelated: equal
+    ids are a pair like any other, and records of one table are never paired."""
+    frac = threshold_fraction(t)
+    of = lambda df, side: df.select(F.struct(F.lit(side).alias("side"), F.col("record_id").alias("id")).alias("record_id"), "tokens")
+    ordered, index = _indexed(of(records, 0).unionByName(of(others, 1)), frac)
+    pairs = _filtered_candidates(index.where("record_id.side = 0"), index.where("record_id.side = 1"), frac)
+    return _verify(pairs, ordered, frac).select(F.col("id_a.id").alias("id_a"), F.col("id_b.id").alias("id_b"), "similarity")
+
+
 def similarity_join_new(records: DataFrame, new_ids: DataFrame, t: float) -> DataFrame:
     """``id_a, id_b, similarity``: the pairs of :func:`set_similarity_join` that involve
     at least one record of ``new_ids`` (a one-column ``record_id`` table).  Only the new

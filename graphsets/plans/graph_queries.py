@@ -115,6 +115,17 @@ def shortest_distances_to(spark: SparkSession, folder: str) -> DataFrame:
     return _routes_to_hub(spark, folder).select("node", "distance")
 
 
+def shortest_distances_from(spark: SparkSession, folder: str) -> DataFrame:
+    """Least total weight from the main hub, as a depot, to every node it reaches."""
+    turned = _edges(spark, folder).select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
+    return _routes_to_hub(spark, folder, turned).select("node", "distance")
+
+
+def node_weight_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and 95th percentile of each node's incoming weights, to spot mis-measured segments."""
+    return edge_stats.weight_quantiles(_edges(spark, folder))
+
+
 def shortest_paths_to(spark: SparkSession, folder: str) -> DataFrame:
     """Least total weight and the chosen route from every node to the main hub."""
     routes = _routes_to_hub(spark, folder)

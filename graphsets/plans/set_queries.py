@@ -23,6 +23,12 @@ def _sets(spark: SparkSession, folder: str) -> DataFrame:
     return records.resolve_sets(tables.basket_sets(spark, folder))
 
 
+def similarity_join_two_collections(spark: SparkSession, folder: str) -> DataFrame:
+    """Baskets of the current catalogue matched with those of an older one."""
+    old = records.resolve_sets(tables.read_table(spark, folder, "old_basket_sets"))
+    return similarity.similarity_join_two(_sets(spark, folder), old, THRESHOLD)
+
+
 def clean_basket_sets(spark: SparkSession, folder: str) -> DataFrame:
     """One clean set per basket id, written as Parquet and read back."""
     out = join_path(new_run_folder(spark, "clean-baskets"), "baskets")

@@ -158,3 +158,12 @@ def test_salted_cells_find_the_same_pairs(spark, monkeypatch):
                       if a.token == b.token and a.record_id < b.record_id)
     got = sorted((r.token, r.id_a, r.id_b) for r in similarity.candidate_pairs(index).collect())
     assert got == expected
+
+
+def test_two_collections_equal_brute_force(spark):
+    others = {1: [1, 2, 3], 3: [1, 2, 3, 4], 4: [9, 8], 7: [], 8: [7, 8, 9, 10]}
+    got = similarity.similarity_join_two(frame(spark, SETS), frame(spark, others), 0.5).collect()
+    expected = {(a, b): len(set(x) & set(y)) / len(set(x) | set(y))
+                for a, x in SETS.items() for b, y in others.items() if x and y}
+    assert len(got) == len({(r.id_a, r.id_b) for r in got})
+    assert {(r.id_a, r.id_b): r.similarity for r in got} == {k: v for k, v in expected.items() if v >= 0.5}
