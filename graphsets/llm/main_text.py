@@ -7,6 +7,9 @@ and so does it for successive blocks of one parent element.  The labelling of le
 cost is a minimum cut between a source that feeds the content costs and a sink that takes the
 boilerplate costs, found by augmenting paths.  So a one-word paragraph goes with the article
 around it, while an advert in its midst stays out.
+
+Class names also describe a page's layout: what holds the page's longest article is no
+sidebar, whatever its name says, so such a name does not count against articles inside.
 """
 
 from __future__ import annotations
@@ -45,6 +48,8 @@ NAMED_BOILERPLATE = re.compile(
     r"header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|replies|reply|respond|"
     r"share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 NAMED_COST = 12.0
+#: Parts of such names that only say how a page is laid out, as in ``has-sidebar`` and ``header-fixed``.
+LAYOUT = re.compile(r"(?<![^\s_-])(?:(?:has|no|with|without)[_-]\S*|[^\s_-]+[_-]fixed(?![^\s_-]))", re.I)
 #: Cost of a block that is all link, and the value of each word of running text.
 LINK_COST, WORD_VALUE, MOST_WORDS = 6.0, 0.1, 20
 #: Cost of different labels for neighbours, and for successive blocks of one parent.
@@ -53,10 +58,16 @@ NEIGHBOURS, SIBLINGS = 1.0, 1.0
 _SPACE = re.compile(r"\s+")
 
 
+def names_boilerplate(names: str) -> bool:
+    """Whether a ``class``, ``id`` or ``role`` names boilerplate."""
+    return bool(NAMED_BOILERPLATE.search(names) and NAMED_BOILERPLATE.search(LAYOUT.sub("", names)))
+
+
 class Block(NamedTuple):
     text: str
     value: float  #: cost of calling it boilerplate less that of calling it content
     parent: int
+    article: int  #: the innermost ``article`` or ``main`` around it, 0 if none
 
 
 class _Page(HTMLParser):
@@ -64,8 +75,13 @@ class _Page(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        #: (element, number, value of standing in it, whether its text counts)
-        self.open: list[tuple[str, int, float, bool]] = [("", 0, 0.0, True)]
+        #: (element, number, value of standing in it, whether its text counts, the innermost
+        #: article and the innermost element named as boilerplate that it is or stands in)
+        self.open: list[tuple[str, int, float, bool, int, int]] = [("", 0, 0.0, True, 0, 0)]
+        #: Element named as boilerplate -> the next such one around it.
+        self.named: dict[int, int] = {}
+        #: Article -> (the innermost such element around it, whether its own name is one).
+        self.articles: dict[int, tuple[int, bool]] = {}
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.linked, self.in_link, self.n_elements = 0, 0, 0
@@ -76,7 +92,8 @@ class _Page(HTMLParser):
             words = min(len(text.split(" ")), MOST_WORDS)
             share = min(1.0, self.linked / len(text))
             holder = next(e for e in reversed(self.open) if e[0] in BLOCKS - CLOSED_BY_BLOCK or not e[0])
-            self.blocks.append(Block(text, self.open[-1][2] + WORD_VALUE * words * (1 - share) - LINK_COST * share, holder[1]))
+            self.blocks.append(Block(text, self.open[-1][2] + WORD_VALUE * words * (1 - share) - LINK_COST * share, holder[1],
+                                     self.open[-1][4]))
         self.parts, self.linked = [], 0
 
     def _close(self, depth: int) -> None:
@@ -97,13 +114,18 @@ class _Page(HTMLParser):
         if tag in VOID:
             return
         self.n_elements += 1
-        _, _, value, counts = self.open[-1]
+        _, _, value, counts, article, named = self.open[-1]
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         value += CONTENT.get(tag, 0.0) - BOILERPLATE.get(tag, 0.0)
-        if names and tag not in ("html", "body", "article", "main") and NAMED_BOILERPLATE.search(names):
+        if tag in CONTENT:
+            article = self.n_elements
+            self.articles[article] = named, names_boilerplate(names)
+        elif names and tag not in ("html", "body") and names_boilerplate(names):
             value -= NAMED_COST
+            self.named[self.n_elements] = named
+            named = self.n_elements
         hidden = tag in SILENT or any(k == "hidden" for k, _ in attrs)
-        self.open.append((tag, self.n_elements, value, counts and not hidden))
+        self.open.append((tag, self.n_elements, value, counts and not hidden, article, named))
         self.in_link += tag == "a"
 
     def handle_endtag(self, tag):
@@ -119,6 +141,26 @@ class _Page(HTMLParser):
             if self.in_link:
                 self.linked += len(data)
 
+    def values(self) -> list[float]:
+        """The value of each block, without the cost of names around its article that also
+        stand around the longest article of the page."""
+        length: dict[int, int] = {}
+        for block in self.blocks:
+            if block.article:
+                length[block.article] = length.get(block.article, 0) + len(block.text)
+        if not length:
+            return [b.value for b in self.blocks]
+        # A comment can be longer than what it comments on.
+        longest = max(length, key=lambda a: (not self.articles[a][1], length[a]))
+        around, at = set(), self.articles[longest][0]
+        while at:
+            around.add(at)
+            at = self.named[at]
+        harmless = {0: 0}
+        for element, outer in self.named.items():
+            harmless[element] = harmless[outer] + (element in around)
+        return [b.value + (NAMED_COST * harmless[self.articles[b.article][0]] if b.article else 0.0) for b in self.blocks]
+
 
 def content_side(values: list[float], links: list[tuple[int, int, float]]) -> list[bool]:
     """Which nodes a minimum cut leaves with the source.
@@ -170,7 +212,7 @@ def main_text(html: str | None) -> str:
         if block.parent in last:
             links.append((last[block.parent], i, SIBLINGS))
         last[block.parent] = i
-    keep = content_side([b.value for b in page.blocks], links)
+    keep = content_side(page.values(), links)
     return "\n".join(b.text for b, k in zip(page.blocks, keep) if k)
 
 

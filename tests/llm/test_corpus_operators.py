@@ -220,6 +220,20 @@ def test_main_text(html, text):
     assert main_text.main_text(html) == text
 
 
+@pytest.mark.parametrize("name", ["page has-sidebar", "no-sidebar", "layout with-right-sidebar", "header-fixed", "sidebar-page", "widget social"])
+def test_layout_names_around_an_article_do_not_count(name):
+    other = "<p>Words of somebody else that are many more than those of the article itself, on and on they go"
+    html = (f"<div class='{name}'><div id=header>Logo</div><article><h1>Title</h1><p>One two three<div class=ad>Buy this now</div></article>"
+            f"<div class=related><article><p>Next one</article></div><div id=comments><article class=comment>{other}</article></div></div>")
+    assert main_text.main_text(html) == "Title\nOne two three"
+
+
+def test_layout_names_without_an_article():
+    text = "One two three four five six"
+    assert [main_text.main_text(f"<div class='{name}'><p>{text}</div>") for name in ("page has-sidebar", "header-fixed", "sidebar", "ad no-1")] \
+        == [text, text, "", ""]
+
+
 def test_cut_is_minimal():
     dice = random.Random(4)
     for _ in range(60):
@@ -238,5 +252,3 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, texts):
     left = corpus_pipeline.drop_repeated_passages(spark, docs, "")
     assert left.columns == docs.columns and left.count() == len(texts)
     assert left.where("doc_id = 26").first().text == texts[26]
-
-
