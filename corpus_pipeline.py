@@ -60,12 +60,13 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents of which less than ``MOST_OVERLAP`` stands in benchmark items.
 
-    Rows that share a ``doc_id`` are judged together: all go if one does.
+    Each row is judged by its own text, whatever its ``doc_id``.
     """
-    found = find_items(docs, read_table(spark, sf_dir, "benchmark"))
+    keyed = docs.withColumn("_key", F.xxhash64("text"))
+    found = find_items(keyed.select(F.col("_key").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
     n_hit = F.aggregate("hits", F.lit(0).cast("bigint"), lambda n, h: n + h["end"] - h["begin"])
-    copies = found.where((n_hit > 0) & (n_hit >= MOST_OVERLAP * F.col("n_words"))).select("doc_id").distinct()
-    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["doc_id"]), "left_anti")
+    copies = found.where((n_hit > 0) & (n_hit >= MOST_OVERLAP * F.col("n_words"))).select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(copies, "_key", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

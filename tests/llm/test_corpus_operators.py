@@ -252,3 +252,12 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, texts):
     left = corpus_pipeline.drop_repeated_passages(spark, docs, "")
     assert left.columns == docs.columns and left.count() == len(texts)
     assert left.where("doc_id = 26").first().text == texts[26]
+
+
+def test_benchmark_copies_are_dropped_by_text_not_by_id(spark, texts, scratch_dir):
+    item, clean = texts[6], texts[24]
+    spark.createDataFrame([("a", item)], "item_id string, text string").write.parquet(scratch_dir + "/benchmark.parquet")
+    rows = [(None, item), (None, clean), (None, None), (7, clean + " end"), (7, item), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_benchmark_copies(spark, docs, scratch_dir).collect()
+    assert Counter(map(tuple, left)) == Counter(r for r in rows if r[1] != item)
