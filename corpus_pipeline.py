@@ -35,14 +35,15 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, and all others.
 
-    The one with the smallest id stays; of rows that share this id, the one whose text has
-    the smallest hash.  Documents without an id all stay.
+    The one with the smallest id stays, those without an id coming last; of rows that share
+    this id, the one whose text has the smallest hash.  Rows are grouped by their texts only,
+    so unrelated texts under one id all stay, and so do documents without words.
     """
-    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").withColumn("_hash", F.xxhash64("text"))
-    first = named.groupBy("doc_id").agg(F.min("_hash").alias("_hash"))
-    return named.join(first, ["doc_id", "_hash"]).dropDuplicates(["doc_id"]).select(*docs.columns) \
-        .unionByName(docs.where("doc_id is null"))
+    has_words = F.coalesce(F.col("text"), F.lit("")).rlike("[^ \\t\\n\\x0B\\f\\r]")
+    keyed = docs.where(has_words).withColumn(
+        "_key", F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", F.xxhash64("text").alias("text_key")))
+    kept = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.dropDuplicates(["_key"]).join(kept, "_key", "left_semi").select(*docs.columns).unionByName(docs.where(~has_words))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -254,6 +254,16 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, texts):
     assert left.where("doc_id = 26").first().text == texts[26]
 
 
+def test_near_duplicates_are_dropped_by_text_not_by_id(spark, texts):
+    a, b, c = texts[6], texts[27], texts[26]
+    rows = [(1, a), (1, b), (2, b), (None, a), (None, c), (None, c + " end"), (None, c), (3, ""), (3, ""), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    last = [r for r in left if r[1] and r[1].startswith(c)]
+    assert len(last) == 1 and last[0][0] is None
+    assert Counter(r for r in left if r not in last) == Counter([(1, a), (1, b), (3, ""), (3, ""), (None, None)])
+
+
 def test_benchmark_copies_are_dropped_by_text_not_by_id(spark, texts, scratch_dir):
     item, clean = texts[6], texts[24]
     spark.createDataFrame([("a", item)], "item_id string, text string").write.parquet(scratch_dir + "/benchmark.parquet")
