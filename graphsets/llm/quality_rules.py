@@ -22,6 +22,11 @@ STOP_WORDS = ("the", "of", "and", "to", "in", "is", "that", "was", "for", "with"
               "der", "die", "und", "das", "den", "von", "zu", "mit", "ist", "ein",
               "de", "la", "le", "les", "et", "des", "un", "une", "est", "que",
               "el", "los", "en", "por", "las", "del", "se", "con", "para", "su")
+#: The languages of these words as ``lang`` states them, and letters that none of them uses.
+STOP_WORD_LANGUAGES = "(?i)^\\s*(en|eng|english|de|deu|ger|german|fr|fra|fre|french|es|spa|spanish)([-_].*)?\\s*$"
+FOREIGN_LETTERS = "[\\p{L}&&[^A-Za-zÀÂÄÆÇÈÉÊËÎÏÔÖÙÛÜŸŒÁÍÓÚÑàâäæçèéêëîïôöùûüÿœáíóúñßẞªº]]"
+#: With more of their letters among these, in percent, a text is in another language.
+MOST_FOREIGN = 1
 
 #: (statistic, smallest allowed value, largest allowed value); None: no bound.
 BASE_RULES = (
@@ -42,6 +47,15 @@ def _later(items: Column, by: int) -> Column:
     return F.slice(items, by + 1, F.greatest(F.size(items), F.lit(1)))
 
 
+def _has_stop_words(docs: DataFrame, text: str) -> Column:
+    """Whether running text in the language of a document has some of ``STOP_WORDS``: by its
+    ``lang`` where that is known, else by its letters."""
+    letters = 100 * F.regexp_count(docs[text], F.lit(FOREIGN_LETTERS)) <= MOST_FOREIGN * F.regexp_count(docs[text], F.lit("\\p{L}"))
+    if "lang" not in docs.columns:
+        return letters
+    return F.when(F.trim(docs["lang"]).isin("", "und", "unknown") | docs["lang"].isNull(), letters).otherwise(docs["lang"].rlike(STOP_WORD_LANGUAGES))
+
+
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with a struct column ``stats`` added (replacing one of that name).
 
@@ -50,6 +64,7 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     ``SYMBOLS``; ``n_lines`` with a word, ``n_dup_lines`` of them equal to an earlier one;
     ``n_stop_words``; ``n_echo_words``, equal to the next word; ``n_repeat_words``, the words inside phrases of ``WINDOW`` words that
     occur twice or more in the text; and the ratios that the rules name.
+    ``words_without_stop_word`` is 0 for texts in languages that ``STOP_WORDS`` doesn't cover.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     pair = lambda a, b: F.xxhash64(a, b)
@@ -88,7 +103,7 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     return found.withColumn("stats", F.struct(
         "_c.*", per("word_chars", "n_words").alias("word_length"), per("n_symbols", "n_words").alias("symbols_per_word"),
         per("n_dup_lines", "n_lines").alias("dup_line_share"), per("n_echo_words", "n_words").alias("echo_share"),
-        F.when(found["_c"]["n_stop_words"] == 0, found["_c"]["n_words"]).otherwise(F.lit(0)).alias("words_without_stop_word"),
+        F.when((found["_c"]["n_stop_words"] == 0) & _has_stop_words(found, text), found["_c"]["n_words"]).otherwise(F.lit(0)).alias("words_without_stop_word"),
         F.coalesce(F.try_divide(100 * found["_c"]["n_repeat_words"], found["_c"]["n_words"]), F.lit(0.0)).alias("repeat_percent"))).drop("_c")
 
 

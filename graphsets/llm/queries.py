@@ -65,7 +65,8 @@ def token_file_checksums(spark: SparkSession, folder: str, tokenizers: str | Non
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document and whether the quality rules keep it."""
-    judged = quality_rules.judge_quality(read_table(spark, folder, "documents").select("doc_id", "text"))
+    docs = read_table(spark, folder, "documents")
+    judged = quality_rules.judge_quality(docs.select([c for c in ("doc_id", "text", "lang") if c in docs.columns]))
     return judged.select("doc_id", *[F.col("stats")[c].alias(c) for c in (
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")], "base_failed", "kept")
 

@@ -86,6 +86,17 @@ def test_quality_statistics(spark, texts):
         assert not (got[i].kept and got[i].base_failed)
 
 
+def test_stop_words_are_asked_of_their_languages_only(spark):
+    """Made-up running text of 64 different words in several languages and scripts."""
+    prose = lambda letters: " ".join(a + b + c for a in letters[:4] for b in letters[4:8] for c in letters[8:12])
+    plain, polish, russian = prose("bdfgaiouklmp"), prose("bdfgaioułśżp"), prose("бвгдаеиоклмн")
+    rows = [(plain, "en"), (plain, "de-AT"), (plain, None), (plain, "id"), (polish, "pl"), (polish, None), (russian, "ru"), (russian, None), (russian, "en")]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string")
+    kept = lambda df: [r.kept for r in quality_rules.judge_quality(df).orderBy("doc_id").collect()]
+    assert kept(docs) == [False, False, False, True, True, True, True, True, False]
+    assert kept(docs.drop("lang")) == [False] * 4 + [True] * 5
+
+
 def test_licenses(spark, texts):
     got = {r.doc_id: r for r in license_scan.scan_licenses(table(spark, texts)).collect()}
     for i, text in enumerate(texts):
