@@ -5,6 +5,7 @@ A block matches a template when at least ``THRESHOLD`` of the template's distinc
 occur in it.  Then it must hold one of the template's rarest words (all but the number that
 may be missing), rare as counted over the whole corpus; so only blocks around those words are
 looked at, those with too few words are passed over, and the rest are counted exactly.
+Words that tell one licence from another, such as its name, may not be among the missing.
 """
 
 from __future__ import annotations
@@ -49,12 +50,17 @@ TEMPLATES = {
 }
 
 
+#: Words by which notices of different licences differ; a block must have those of its template.
+TELLING = "apache attribution gnu mit mozilla nc noncommercial"
+
+
 class Template:
     """The distinct words of a notice, rarest first."""
 
     def __init__(self, label: str, text: str):
         self.label, words = label, words_of(text, BY_LETTER)
         self.length, self.words = len(words), np.unique(words)
+        self.telling = np.intersect1d(self.words, words_of(TELLING, BY_LETTER))
 
     def order(self, vocabulary: Vocabulary, counts: np.ndarray, threshold: float) -> None:
         numbers = vocabulary.number(self.words)
@@ -62,6 +68,7 @@ class Template:
         self.needed = math.ceil(threshold * len(numbers) - 1e-9)
         self.rank = np.full(len(vocabulary), len(numbers))  # by number in the vocabulary
         self.rank[numbers] = np.arange(len(numbers))
+        self.must = self.rank[vocabulary.number(self.telling)]
 
     def match(self, at: np.ndarray, number: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(text, block, share of the words) of all matching blocks.  Block ``k`` of a text
@@ -75,6 +82,9 @@ class Template:
         room = first[text + 1] - first[text] - (key - first[text]) * self.length
         near = np.isin(key, key[rank <= size - self.needed]) & (room >= self.needed)
         key, rank = np.unique(np.stack([key[near], rank[near]]), axis=1)
+        for word in self.must:
+            has = np.isin(key, key[rank == word])
+            key, rank = key[has], rank[has]
         key, n = np.unique(key, return_counts=True)
         key, n = key[n >= self.needed], n[n >= self.needed]
         text = np.searchsorted(first, key, "right") - 1
@@ -88,7 +98,7 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMP
     ``phrases`` are the places (``label``, and ``word``, the number of its first word) where
     a phrase's words stand in a row, and ``notices`` the blocks (``label, begin, end, score``;
     words from ``begin`` to before ``end``) that hold at least ``threshold`` of a template's
-    words.  Words are runs of letters and digits, with A-Z lower-cased; a null or empty text
+    words, with all of those that are ``TELLING``.  Words are runs of letters and digits, with A-Z lower-cased; a null or empty text
     has none.
     """
     known = [Template(label, t) for label, texts in sorted(templates.items()) for t in texts]

@@ -113,6 +113,13 @@ def test_license_notice_inside_a_text(spark, texts):
     assert got == [{"mpl"}, set(), set()]
 
 
+def test_notices_of_similar_licences_are_told_apart(spark):
+    docs = table(spark, ["Licensed under CC BY 4.0", "Released under the BSD License", "Licensed under CC BY-NC 4.0", "Released under the MIT License",
+                         "Licensed under the Mozilla Public License, Version 2.0", "Released under an MIT License"])
+    got = [{n.label for n in r.notices} for r in license_scan.scan_licenses(docs).orderBy("doc_id").collect()]
+    assert got == [set(), set(), {"cc-by-nc"}, {"mit"}, set(), {"mit"}]
+
+
 def test_benchmark_items(spark, texts):
     items = [("a", " ".join(words(texts[22])[10:60])), ("b", "two WORDS"), ("b", None), (None, texts[6]), ("c", texts[6][:200]), ("d", "")]
     got = {r.doc_id: r for r in contamination.find_items(
