@@ -29,8 +29,8 @@ HITS = "array<struct<begin:long,end:long>>"
 class Windows:
     """The distinct windows of some items, by length, and the items each comes from."""
 
-    def __init__(self, items: list[tuple[str, str]], size: int = WINDOW):
-        self.items = sorted({item for item, _ in items})
+    def __init__(self, items: list[tuple[str | None, str]], size: int = WINDOW):
+        self.items = [*sorted({item for item, _ in items if item is not None}), None]
         number = {item: i for i, item in enumerate(self.items)}
         words = split_words(pa.array([text for _, text in items], pa.string()), BY_LETTER)
         self.vocabulary = Vocabulary(words.hash)
@@ -88,12 +88,12 @@ def find_items(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, text
     ``benchmark`` has ``item_id, text``.  Words are runs of letters and digits, with A-Z
     lower-cased.  ``hits`` are the spans of words (from 0, end excluded) inside occurrences
     of windows, overlapping and touching ones joined within a document; ``items`` are the
-    distinct ids, as strings, of items with a window that occurs.  A null or empty text has
-    no words, and such an item, or one without an id, is never found.
+    distinct ids, as strings, of items with a window that occurs; items without an id only add
+    to ``hits``.  A null or empty text has no words, and such an item is never found.
     """
     spark = docs.sparkSession
     folder = new_run_folder(spark, "contamination")
-    benchmark = benchmark.select(F.col("item_id").cast("string"), "text").where("item_id is not null and text is not null")
+    benchmark = benchmark.select(F.col("item_id").cast("string"), "text").where("text is not null")
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = 1 + size // BLOCK_BYTES
     found = docs.select("doc_id", docs[text].alias("text"), F.lit(0).cast("bigint").alias("n_words"),
@@ -135,7 +135,7 @@ def _search(docs: DataFrame, windows: Windows, more: bool) -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 *([part["text"]] if more else []), part["doc_id"], pa.array(np.diff(first)),
                 grouped(text, len(part), begin=begin - first[text], end=end - first[text]),
-                pa.array([sorted(x) for x in items], pa.list_(pa.string()))],
+                pa.array([sorted(x - {None}) for x in items], pa.list_(pa.string()))],
                 [*(["text"] if more else []), "doc_id", "n_words", "hits", "items"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

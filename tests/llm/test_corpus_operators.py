@@ -127,13 +127,13 @@ def test_benchmark_items(spark, texts):
     for i, text in enumerate(texts):
         found, hit, ids = words(text), set(), set()
         for item, body in items:
-            body = words(body) if item else []
+            body = words(body)
             size = min(13, len(body))
             for a in range(len(body) - size + 1 if size else 0):
                 for k in range(len(found) - size + 1):
                     if found[k:k + size] == body[a:a + size]:
                         hit.update(range(k, k + size))
-                        ids.add(item)
+                        ids.update({item} - {None})
         assert {k for h in got[i].hits for k in range(h.begin, h.end)} == hit and got[i]["items"] == sorted(ids)
 
 
