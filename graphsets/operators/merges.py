@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphsets.config import join_path
-from graphsets.sources.storage import is_complete, path_exists
+from graphsets.sources.logs import append_log, read_log
 
 _LOG_SCHEMA = "version bigint, path string, batch_id bigint, committed_at double"
 
@@ -35,9 +35,7 @@ class MergedTable:
         self.log_path = join_path(folder, "_commits")
 
     def log(self) -> DataFrame:
-        if not path_exists(self.spark, self.log_path):
-            return self.spark.createDataFrame([], _LOG_SCHEMA)
-        return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
+        return read_log(self.spark, self.log_path, _LOG_SCHEMA)
 
     def merged_batches(self) -> DataFrame:
         return self.log().select("batch_id").distinct()
@@ -55,12 +53,8 @@ class MergedTable:
         version = 0 if last is None else last + 1
         path = join_path(self.folder, f"version={version:06d}-{uuid.uuid4().hex[:8]}")
         table.write.mode("errorifexists").parquet(path)
-        if not is_complete(self.spark, path):
-            raise RuntimeError(f"write of {path} did not complete")
         now = time.time()
-        rows = [(version, path, int(b), now) for b in batch_ids]
-        self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1) \
-            .write.mode("append").parquet(self.log_path)
+        append_log(self.spark, self.log_path, _LOG_SCHEMA, [(version, path, int(b), now) for b in batch_ids])
         return self.spark.read.parquet(path)
 
 

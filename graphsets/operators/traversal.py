@@ -9,10 +9,10 @@ previous round to their edges, aggregates per node, and compares with the state.
 The edge table is de-duplicated once, hash-partitioned on the join key (with hot
 keys split over several partitions, see :mod:`graphsets.operators.partitioning`) and
 persisted, so no round shuffles the edges again; a small frontier is broadcast by
-adaptive execution after it measures it.  Each round's state is written as
-a table (see :mod:`graphsets.operators.rounds`), which keeps plans short, survives
-executor loss and lets a stopped job resume.  Only one number per round (the size of
-the new frontier) reaches the driver.
+adaptive execution after it measures it.  A round writes only what it found, as
+a table of its own (see :mod:`graphsets.operators.rounds`), which keeps plans short, survives
+executor loss and lets a stopped job resume; the state of the search is what all rounds
+wrote.  Only the number of rows written reaches the driver.
 """
 
 from __future__ import annotations
@@ -28,6 +28,10 @@ class NegativeCycleError(RuntimeError):
     """A cycle of negative total weight reaches a target: distances are undefined."""
 
 
+class RoundLimitError(RuntimeError):
+    """The search was not finished within the rounds that the caller allowed."""
+
+
 def main_hub(edges: DataFrame, dst: str = "dst"):
     """The destination named by the most edge rows, ties by the smallest id; None for
     an empty table.  One aggregate row per node, then a top-1 that keeps one row per
@@ -55,6 +59,12 @@ def reverse_adjacency(edges: DataFrame, src: str = "src", dst: str = "dst",
         .alias("in_edges")).withColumn("in_degree", F.size("in_edges").cast("bigint"))
 
 
+def _claim(store: RoundTables, kind: str, edges: DataFrame, starts: DataFrame) -> None:
+    """Tie a given state folder to these edges and start nodes."""
+    total = lambda df: "{} ({})".format(*df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first())
+    store.claim(f"{kind}: edges {total(edges)}, start nodes {total(starts)}")
+
+
 def _nodes_in_graph(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """The rows of ``nodes`` (column ``node``) named by some edge of ``pairs``."""
     as_src = nodes.join(pairs.select(F.col("src").alias("node")), "node", "left_semi")
@@ -71,50 +81,39 @@ def bfs_levels(edges: DataFrame, sources: DataFrame, src: str = "src", dst: str
     an edge names it.  Weights are ignored; sources named by no edge give no rows.
 
     Each level is written as its own table.  A round joins the newest level to the
-    edges and drops nodes already reached; the reached set is first cut down to the
-    round's candidate nodes with a semi-join, so it is only scanned, not shuffled,
-    while the frontier is small.
+    edges and keeps the nodes that no level has yet, with one anti-join.
     """
     spark = edges.sparkSession
     pairs = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")) \
         .where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
     adj, hot = partition_with_hot_keys(pairs, "src", "dst")
     store = RoundTables(spark, state_dir, "bfs")
-    done = store.all_complete("level")
     try:
-        if done:
-            level = max(done)
-            levels = {k: store.read(v) for k, v in done.items()}
-            size = levels[level].count()
-        else:
+        if state_dir:
+            _claim(store, "levels", adj.select("src", "dst"), sources.select("source").distinct())
+        level = store.latest("level")
+        if level is None:
             seeds = _nodes_in_graph(sources.select(F.col("source").alias("node")).distinct(), adj)
             level = 0
-            first, size = store.write_counted(seeds.select(
+            newest, size = store.write_counted(seeds.select(
                 F.col("node").alias("source"), "node", F.lit(0).cast("bigint").alias("level")), 0, "level")
-            levels = {0: first}
+        else:
+            newest = store.read(level, "level")
+            size = newest.count()
         while size > 0:
             if max_rounds is not None and level >= max_rounds:
-                raise RuntimeError(f"breadth-first search did not finish in {max_rounds} rounds")
-            reached = store.read_all("level").select("source", "node")
-            step = probe_salts(levels[level].select("source", F.col("node").alias("src")), "src", hot) \
-                .join(adj, ["src", "_salt"]).select("source", F.col("dst").alias("node")).distinct()
-            seen = reached.join(step, ["source", "node"], "left_semi")
-            new = step.join(seen, ["source", "node"], "left_anti")
+                raise RoundLimitError(f"breadth-first search did not finish in {max_rounds} rounds")
             level += 1
-            levels[level], size = store.write_counted(
-                new.withColumn("level", F.lit(level).cast("bigint")), level, "level")
+            step = probe_salts(newest.select("source", F.col("node").alias("src")), "src", hot) \
+                .join(adj, ["src", "_salt"]).select("source", F.col("dst").alias("node")).distinct()
+            newest, size = store.write_counted(
+                step.join(store.read_all("level"), ["source", "node"], "left_anti")
+                .withColumn("level", F.lit(level).cast("bigint")), level, "level")
     finally:
         adj.unpersist()
     return store.read_all("level")
 
 
-def _union(frames) -> DataFrame:
-    out = None
-    for df in frames:
-        out = df if out is None else out.unionByName(df)
-    return out
-
-
 def reachable_from(edges: DataFrame, source, src: str = "src", dst: str = "dst",
                    state_dir: str | None = None) -> DataFrame:
     """``node``: nodes reachable from ``source`` by zero or more edges, the source
@@ -178,63 +177,73 @@ def shortest_routes(edges: DataFrame, targets: DataFrame, src: str = "src", dst:
     first step.  Comparing node sequences element by element therefore reduces to
     comparing first steps, and the state stays four numbers per node.
 
-    A round joins the nodes improved in the previous round to their in-edges, takes
-    the best candidate per node (combined map-side), and merges it into the state with
-    one full outer join; the new state is written as the round's table, and the
-    number of improved nodes is counted during that write.
-
-    Without negative cycles the loop ends within |V| rounds.  A frontier still
-    non-empty after |V| rounds means a negative cycle reaches a target: the call raises
-    :class:`NegativeCycleError`, or with ``on_negative_cycle='report'`` returns the
-    ``target, node`` rows of that frontier (empty when every target is well defined).
+    A round joins the nodes improved in the previous round to their in-edges, takes the
+    best candidate per node (combined map-side), and drops those that are no better than
+    what an earlier round found, with one anti-join.  Only the improved rows are written.
+
+    A route that passes the same node twice and got shorter has gone around a negative
+    cycle.  To notice, every route carries a ``mark``, the node where it stood in the last round
+    whose number is a power of two (Brent's way of finding cycles): coming back to the mark
+    shows a cycle soon after the search has entered it, however large the graph is.  Should
+    a route never meet its mark, the frontier that is left after |V| rounds shows the
+    cycle.  The call then raises :class:`NegativeCycleError`, or with
+    ``on_negative_cycle='report'`` gives up the target and returns the rows ``target`` of
+    all that were given up.  ``max_rounds`` ends the search with :class:`RoundLimitError`.
+
+    Given a ``state_dir``, a later call with the same edges and targets resumes after the
+    last finished round.
     """
     spark = edges.sparkSession
-    pairs = _weighted_pairs(edges, src, dst, weight)
-    adj, hot = partition_with_hot_keys(pairs, "dst", "src")
+    adj, hot = partition_with_hot_keys(_weighted_pairs(edges, src, dst, weight), "dst", "src")
     store = RoundTables(spark, state_dir, "routes")
+    found = {"n": F.count(F.lit(1)), "cyclic": F.count_if("cyclic")}
+    given_up = None
     try:
-        if max_rounds is None:
-            max_rounds = graph_vertices(adj).count()
-        latest = store.latest("round")
-        if latest:
-            r, path = latest
-            state = store.read(path)
-            size = state.where(F.col("round") == r).count()
-        else:
+        if state_dir:
+            _claim(store, "routes", adj.select("src", "dst", "weight"), targets.select("target").distinct())
+        n_nodes = graph_vertices(adj).count()
+        r = store.latest()
+        if r is None:
             seeds = _nodes_in_graph(targets.select(F.col("target").alias("node")).distinct(), adj)
             r = 0
-            state, size = store.write_counted(seeds.select(
-                F.col("node").alias("target"), "node", F.lit(0.0).alias("distance"),
-                F.lit(0).cast("bigint").alias("hops"), F.lit(None).cast("bigint").alias("next_hop"),
-                F.lit(0).cast("bigint").alias("round")), 0)
-        while size > 0:
-            if r >= max_rounds:
-                if on_negative_cycle == "report":
-                    return state.where(F.col("round") == r).select("target", "node")
-                raise NegativeCycleError(
-                    "a negative-weight cycle reaches a target; shortest distances are undefined")
-            frontier = state.where(F.col("round") == r) \
-                .select("target", F.col("node").alias("dst"), F.col("distance").alias("d0"))
+            improved, seen = store.write_measured(seeds.select(
+                F.col("node").alias("target"), "node", F.lit(0.0).alias("distance"), F.lit(0).cast("bigint").alias("hops"),
+                F.lit(None).cast("bigint").alias("next_hop"), F.col("node").alias("mark"), F.lit(False).alias("cyclic")), 0, **found)
+        else:
+            improved = store.read(r)
+            seen = improved.agg(*[m.alias(k) for k, m in found.items()]).first()
+        while seen["n"] > 0:
+            if seen["cyclic"] > 0 or r >= n_nodes:
+                if on_negative_cycle != "report":
+                    raise NegativeCycleError("a negative-weight cycle reaches a target; shortest distances are undefined")
+                hopeless = improved.where(F.lit(r >= n_nodes) | F.col("cyclic")).select("target")
+                given_up = store.write((hopeless if given_up is None else hopeless.unionByName(given_up)).distinct(), r, "given-up")
+                if r >= n_nodes:
+                    break
+            if given_up is not None:
+                improved = improved.join(given_up, "target", "left_anti")
+            if max_rounds is not None and r >= max_rounds:
+                raise RoundLimitError(f"shortest routes did not settle in {max_rounds} rounds")
+            r += 1
+            frontier = improved.select("target", F.col("node").alias("dst"), F.col("distance").alias("d0"), "mark")
             best = probe_salts(frontier, "dst", hot).join(adj, ["dst", "_salt"]) \
                 .groupBy("target", F.col("src").alias("node")).agg(
                 F.min(F.struct((F.col("d0") + F.col("weight")).alias("distance"),
-                               F.col("dst").alias("next_hop"))).alias("c"))
-            merged = state.join(best, ["target", "node"], "full_outer")
-            better = F.col("c").isNotNull() & (F.col("distance").isNull()
-                                                | (F.col("c.distance") < F.col("distance")))
-            r += 1
-            state, size = store.write_counted(merged.select(
-                "target", "node",
-                F.when(better, F.col("c.distance")).otherwise(F.col("distance")).alias("distance"),
-                F.when(better, F.lit(r).cast("bigint")).otherwise(F.col("hops")).alias("hops"),
-                F.when(better, F.col("c.next_hop")).otherwise(F.col("next_hop")).alias("next_hop"),
-                F.when(better, F.lit(r).cast("bigint")).otherwise(F.col("round")).alias("round")),
-                r, condition=F.col("round") == r)
+                               F.col("dst").alias("next_hop"), "mark")).alias("c")).select("target", "node", "c.*")
+            known = store.read_all().select("target", "node", F.col("distance").alias("d0"))
+            better = best.join(known, (best["target"] == known["target"]) & (best["node"] == known["node"])
+                               & (known["d0"] <= best["distance"]), "left_anti")
+            improved, seen = store.write_measured(better.select(
+                "target", "node", "distance", F.lit(r).cast("bigint").alias("hops"), "next_hop",
+                (F.col("node") if r & (r - 1) == 0 else F.col("mark")).alias("mark"),
+                (F.col("node") == F.col("mark")).alias("cyclic")), r, **found)
     finally:
         adj.unpersist()
     if on_negative_cycle == "report":
-        return state.limit(0).select("target", "node")
-    return state.select("target", "node", "distance", "hops", "next_hop")
+        return spark.createDataFrame([], "target bigint") if given_up is None else given_up
+    # The last round that improved a node has its least distance.
+    return store.read_all().groupBy("target", "node") \
+        .agg(F.min(F.struct("distance", "hops", "next_hop")).alias("best")).select("target", "node", "best.*")
 
 
 def shortest_distances(edges: DataFrame, targets: DataFrame, **kw) -> DataFrame:
@@ -249,11 +258,12 @@ def route_paths(routes: DataFrame, state_dir: str | None = None) -> DataFrame:
     each round and a route of h edges needs about log2(h) rounds."""
     spark = routes.sparkSession
     store = RoundTables(spark, state_dir, "paths")
-    cur, pending = store.write_counted(
+    unfinished = {"n": F.count_if(F.col("end").isNotNull())}
+    cur, seen = store.write_measured(
         routes.select("target", "node", F.array("node").alias("seq"), F.col("next_hop").alias("end")),
-        0, "step", condition=F.col("end").isNotNull())
+        0, "step", **unfinished)
     step = 0
-    while pending > 0:
+    while seen["n"] > 0:
         right = cur.select("target", F.col("node").alias("end"), F.col("seq").alias("_seq"),
                            F.col("end").alias("_end"))
         nxt = cur.join(right, ["target", "end"], "left").select(
@@ -261,7 +271,7 @@ def route_paths(routes: DataFrame, state_dir: str | None = None) -> DataFrame:
             F.when(F.col("end").isNull(), F.col("seq")).otherwise(F.concat("seq", "_seq")).alias("seq"),
             F.when(F.col("end").isNull(), F.lit(None).cast("bigint")).otherwise(F.col("_end")).alias("end"))
         step += 1
-        cur, pending = store.write_counted(nxt, step, "step", condition=F.col("end").isNotNull())
+        cur, seen = store.write_measured(nxt, step, "step", **unfinished)
     return routes.join(cur.select("target", "node", "seq"), ["target", "node"]) \
         .withColumn("path", F.concat_ws("->", F.transform("seq", lambda x: x.cast("string")))) \
         .drop("seq")
@@ -290,12 +300,10 @@ def negative_cycle_check(edges: DataFrame, targets: DataFrame, src: str = "src",
     """``target, has_negative_cycle, in_graph`` for every distinct target.
 
     ``has_negative_cycle`` is true when some negative-weight cycle has a node from which
-    the target is reachable: the target's Bellman-Ford frontier is still non-empty
-    after |V| rounds.  ``in_graph`` tells whether any edge row (weighted or not) names
-    the target."""
+    the target is reachable (see :func:`shortest_routes`).  ``in_graph`` tells whether any
+    edge row (weighted or not) names the target."""
     tg = targets.select("target").distinct()
-    stuck = shortest_routes(edges, tg, src, dst, weight, state_dir=state_dir,
-                            on_negative_cycle="report").select("target").distinct() \
+    stuck = shortest_routes(edges, tg, src, dst, weight, state_dir=state_dir, on_negative_cycle="report") \
         .withColumn("has_negative_cycle", F.lit(True))
     present = _nodes_in_graph(tg.select(F.col("target").alias("node")),
                               edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))) \

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphsets.config import join_path
-from graphsets.sources.storage import path_exists
+from graphsets.sources.logs import append_log, read_if_written, read_log
 from graphsets.sources.text_lines import read_text_lines
 
 _LOG_SCHEMA = "file string, run_id string, loaded_at double"
@@ -45,9 +45,7 @@ class IncrementalLoader:
         self.log_path = join_path(folder, "_loaded_files")
 
     def loaded_files(self) -> DataFrame:
-        if not path_exists(self.spark, self.log_path):
-            return self.spark.createDataFrame([], _LOG_SCHEMA)
-        return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
+        return read_log(self.spark, self.log_path, _LOG_SCHEMA)
 
     def load_lines(self, lines: DataFrame) -> list[str]:
         """Load the files of ``lines`` (``file, line_no, line``) not loaded before;
@@ -63,8 +61,7 @@ class IncrementalLoader:
         good.write.parquet(join_path(self.data_path, f"run_id={run_id}"))
         bad.write.parquet(join_path(self.quarantine_path, f"run_id={run_id}"))
         now = time.time()
-        self.spark.createDataFrame([(f, run_id, now) for f in files], _LOG_SCHEMA) \
-            .coalesce(1).write.mode("append").parquet(self.log_path)
+        append_log(self.spark, self.log_path, _LOG_SCHEMA, [(f, run_id, now) for f in files])
         return files
 
     def load_path(self, path: str) -> list[str]:
@@ -72,10 +69,10 @@ class IncrementalLoader:
         return self.load_lines(read_text_lines(self.spark, path))
 
     def _committed(self, path: str, empty_schema: str) -> DataFrame:
-        if not path_exists(self.spark, path):
+        rows = read_if_written(self.spark, path)
+        if rows is None:
             return self.spark.createDataFrame([], empty_schema)
-        runs = self.loaded_files().select("run_id").distinct()
-        return self.spark.read.parquet(path).join(runs, "run_id", "left_semi").drop("run_id")
+        return rows.join(self.loaded_files().select("run_id").distinct(), "run_id", "left_semi").drop("run_id")
 
     def table(self, empty_schema: str) -> DataFrame:
         """The typed rows of every logged run."""

@@ -7,8 +7,8 @@ the earlier splits of the same file.  Only the per-split counts (one row per spl
 are combined, never the lines themselves.
 
 Written text folders are versioned: each write goes to a new ``v-<time>-<id>``
-sub-folder and readers take the newest complete one.  A newer write therefore
-replaces the output without anything being deleted.
+sub-folder and is then logged, and readers take the newest one in the log.  A newer write
+therefore replaces the output without anything being deleted.
 """
 
 from __future__ import annotations
@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from graphsets.config import join_path
-from graphsets.sources.storage import is_complete, list_folders
+from graphsets.sources.logs import append_log, read_log
+
+_LOG_SCHEMA = "path string"
 
 _ROW_BITS = (1 << 33) - 1  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -71,17 +73,13 @@ def write_text_folder(lines: DataFrame, path: str, line_col: str = "line") -> st
     (``orderBy``), which range-partitions it so that file-name order is line order."""
     out = join_path(path, new_version())
     lines.select(F.col(line_col).alias("value")).write.mode("errorifexists").text(out)
+    append_log(lines.sparkSession, join_path(path, "_versions"), _LOG_SCHEMA, [(out,)])
     return out
 
 
 def latest_text_folder(spark: SparkSession, path: str) -> str | None:
-    """The newest complete version folder written by :func:`write_text_folder`."""
-    versions = [v for v in list_folders(spark, path) if v.startswith("v-")]
-    for version in reversed(versions):
-        folder = join_path(path, version)
-        if is_complete(spark, folder):
-            return folder
-    return None
+    """The newest finished version folder written by :func:`write_text_folder`."""
+    return read_log(spark, join_path(path, "_versions"), _LOG_SCHEMA).agg(F.max("path")).first()[0]
 
 
 def read_numbered_folder(spark: SparkSession, folder: str) -> DataFrame:
