@@ -18,11 +18,15 @@ broadcast with that bound.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from graphsets.operators.rounds import RoundTables
+
 #: A key is never split below this many rows per salt, so small graphs stay unsalted.
 MIN_SHARE = 10_000
 
@@ -66,3 +70,33 @@ def probe_salts(df: DataFrame, key: str, hot: DataFrame) -> DataFrame:
     copies = F.coalesce(F.col("_k"), F.lit(1))
     return df.join(F.broadcast(hot), key, "left") \
         .withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1))).drop("_k")
+
+
+class KeyCounts(NamedTuple):
+    """How many rows each key has: ``table`` is ``key, n``, and ``hot`` its rows for the keys with more than
+    their fair share, of which there are at most as many as partitions."""
+
+    table: DataFrame
+    hot: DataFrame
+
+
+def count_keys(rows: DataFrame, key: str) -> KeyCounts:
+    """Count the rows of each key, nulls aside."""
+    counts, seen = RoundTables(rows.sparkSession, label="key-counts").write_measured(
+        rows.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("n")), 0, total=F.sum("n"))
+    share = max(MIN_SHARE, (seen["total"] or 0) // int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return KeyCounts(counts, counts.where(F.col("n") > share))
+
+
+def look_up_counts(rows: DataFrame, counts: KeyCounts, key: str, spread: str, name: str) -> DataFrame:
+    """``rows`` plus ``name``, the number that ``counts`` has for the row's ``key`` (null for none).
+
+    A plain join would bring all rows of a frequent key to one task.  Here the few hot keys are
+    broadcast, and their rows, like those without a key, are dealt out by column ``spread``.
+    """
+    hot = counts.hot.select(F.col("key").alias(key), F.col("n").alias("_hot"))
+    table = counts.table.select(F.col("key").alias(key), F.lit(-1).alias("_salt"), F.col("n").alias("_n"))
+    alone = F.col("_hot").isNotNull() | F.col(key).isNull()
+    return rows.join(F.broadcast(hot), key, "left") \
+        .withColumn("_salt", F.when(alone, F.pmod(F.hash(spread), F.lit(1 << 16))).otherwise(-1)) \
+        .join(table, [key, "_salt"], "left").withColumn(name, F.coalesce("_hot", "_n")).drop("_salt", "_hot", "_n")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphsets.config import join_path, new_run_folder
-from graphsets.operators import components, edge_stats, merges, traversal
+from graphsets.operators import components, edge_stats, importance, merges, route_load, strong_components, traversal
 from graphsets.sources import sinks, tables
 
 
@@ -200,6 +200,22 @@ def weakly_connected_components(spark: SparkSession, folder: str) -> DataFrame:
     return components.connected_components(_edges(spark, folder))
 
 
+def strongly_connected_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Junctions grouped by whether they can all reach each other, which shows those with no
+    way in or no way back."""
+    return strong_components.strong_components(_edges(spark, folder))
+
+
+def page_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Every junction's importance, by the links that lead to it and where they come from."""
+    return importance.page_rank(_edges(spark, folder))
+
+
+def route_load_by_node(spark: SparkSession, folder: str) -> DataFrame:
+    """Bottlenecks: how many junctions' shortest routes to the main hub run through each."""
+    return route_load.route_loads(_routes_to_hub(spark, folder)).select("node", "route_count")
+
+
 # ---------------------------------------------------------------------- sinks
 
 def write_node_averages(spark: SparkSession, folder: str) -> DataFrame:

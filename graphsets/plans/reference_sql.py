@@ -648,6 +648,24 @@ FROM reached WHERE node <> (SELECT node FROM hub)
 """
 
 #: Reference SQL by query name.
+# Tokens that are together in at least five baskets.
+FREQUENT_TOKEN_PAIRS = f"""
+WITH {_BASKET_TOKENS}
+SELECT p.token_a, p.token_b, p.pair_count, x.freq AS freq_a, y.freq AS freq_b
+FROM (SELECT a.token AS token_a, b.token AS token_b, count(*) AS pair_count
+      FROM basket_tokens a JOIN basket_tokens b ON a.record_id = b.record_id AND a.token < b.token
+      GROUP BY a.token, b.token HAVING count(*) >= 5) p
+JOIN freq x ON x.token = p.token_a JOIN freq y ON y.token = p.token_b
+"""
+
+# Every route to the hub counts once at each node of its path; the hub's own route counts nowhere.
+ROUTE_LOAD_PER_NODE = f"""
+SELECT node, count(*) - max(CAST(is_hub AS INT)) AS route_count
+FROM (SELECT CAST(unnest(string_split(path, '->')) AS BIGINT) AS node FROM ({ROUTES_TO_HUB}))
+JOIN (SELECT node, hops = 0 AS is_hub FROM ({ROUTES_TO_HUB})) USING (node)
+GROUP BY node
+"""
+
 BY_QUERY = {
     "avg_incoming_weight": MEAN_INCOMING_WEIGHT,
     "avg_outgoing_weight": MEAN_OUTGOING_WEIGHT,
@@ -711,5 +729,7 @@ BY_QUERY = {
     "near_duplicate_clusters": NEAR_DUPLICATE_BASKET_CLUSTERS,
     "shortest_paths_to_target_job": ROUTES_FROM_LINES_TO_TOP_DESTINATION,
     "reachable_count_job": COUNT_REACHABLE_FROM_LINES,
+    "frequent_token_pairs": FREQUENT_TOKEN_PAIRS,
+    "route_load_by_node": ROUTE_LOAD_PER_NODE,
     "negative_cycle_check": NEGATIVE_CYCLES_PER_TARGET,
 }

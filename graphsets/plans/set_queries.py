@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from graphsets.config import join_path, new_run_folder
 from graphsets.functions.words import normalise_words
-from graphsets.operators import components, records, similarity
+from graphsets.operators import components, records, similarity, token_pairs
 from graphsets.sources import sinks, tables
 
 THRESHOLD = 0.5
@@ -148,6 +148,11 @@ def approx_frequent_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return similarity.frequent_tokens(_sets(spark, folder), 0.001)
 
 
+def frequent_token_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Products bought together: token pairs that are in at least five baskets."""
+    return token_pairs.frequent_pairs(_sets(spark, folder), 5)
+
+
 def _titles(spark: SparkSession, folder: str) -> DataFrame:
     return tables.title_words(spark, folder).select("record_id", "words")
 
