@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphsets.config import join_path, new_run_folder
-from graphsets.llm import contamination, license_scan, main_text, near_duplicates, packing, quality_rules, repeated_passages, token_counts, token_files, url_filter
+from graphsets.llm import contamination, license_scan, main_text, near_duplicates, packing, quality_rules, repeated_passages, token_counts, token_files, url_filter, whitening
 from graphsets.sources.tables import read_table
 
 #: Verdicts for whole domains and parts of sites.
@@ -108,3 +108,21 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Exact token counts of all documents, and which exceed ``TOKEN_LIMIT``."""
     return token_counts.count_tokens(read_table(spark, folder, "documents"), _vocabulary("piece_bpe_32k.model", tokenizers), TOKEN_LIMIT)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """``vec_id, component, n, deviation, whitened, explained, identity_error``: every embedding along
+    the eight directions of greatest variance.
+
+    Entries are first rounded down to steps of 1/1024 and stored as positive integers, so that sums are
+    exact and do not depend on the order of rows.  Embeddings with missing or infinite entries are left out.
+    """
+    table = read_table(spark, folder, "embeddings")
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100_000)
+    found, facts = whitening.whiten(
+        table.select("vec_id", F.when(whitening.usable(F.col("embedding")), steps).alias("embedding")), components=8)
+    number = lambda value, kind: F.lit(value).cast(kind)
+    explained = F.array(*map(F.lit, facts["explained"])).cast("array<double>")
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("i", "whitened")).select(
+        "vec_id", (F.col("i") + 1).alias("component"), number(facts["n"], "long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("i")).alias("explained"), number(facts["identity_error"], "double").alias("identity_error"))
