@@ -7,13 +7,14 @@ given; every executor must be able to read them.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphsets.config import join_path, new_run_folder
-from graphsets.llm import contamination, license_scan, main_text, near_duplicates, packing, quality_rules, repeated_passages, token_counts, token_files, url_filter, whitening
+from graphsets.llm import alignment, contamination, license_scan, main_text, near_duplicates, packing, quality_rules, repeated_passages, token_counts, token_files, url_filter, whitening
 from graphsets.sources.tables import read_table
 
 #: Verdicts for whole domains and parts of sites.
@@ -126,3 +127,15 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("vec_id", "deviation", F.posexplode("whitened").alias("i", "whitened")).select(
         "vec_id", (F.col("i") + 1).alias("component"), number(facts["n"], "long").alias("n"), "deviation", "whitened",
         F.get(explained, F.col("i")).alias("explained"), number(facts["identity_error"], "double").alias("identity_error"))
+
+
+def _sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How two tokenizers cut every document: ``doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum`` and a checksum of
+    the groups of tokens between the places where both cut."""
+    return alignment.align_tokens(
+        read_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json", tokenizers), _vocabulary("piece_bpe_32k.model", tokenizers),
+        groups_as=_sha256).withColumnRenamed("groups", "groups_sha256")

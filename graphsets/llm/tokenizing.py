@@ -22,6 +22,8 @@ MAX_LENGTH = 64
 
 #: ▁ is how sentencepiece writes a space.
 _GAP = re.compile(r"(?<=[^\s▁]) (?=[^\s▁])")
+#: A text's words, each with what white space it holds besides the single spaces around it.
+words_between_spaces = _GAP.split
 _LOOSE_END = re.compile(r"\A[\s▁]|[\s▁]\Z")
 
 _MARKS = ".,;:!?#*$%&"
