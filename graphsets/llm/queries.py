@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphsets.config import join_path, new_run_folder
-from graphsets.llm import alignment, contamination, license_scan, main_text, near_duplicates, packing, quality_rules, repeated_passages, token_counts, token_files, url_filter, whitening
+from graphsets.llm import alignment, contamination, license_scan, main_text, near_duplicates, packing, personal_data, quality_rules, repeated_passages, token_counts, token_files, url_filter, whitening
 from graphsets.sources.tables import read_table
 
 #: Verdicts for whole domains and parts of sites.
@@ -139,3 +139,16 @@ def aligned_tokenizers(spark: SparkSession, folder: str, tokenizers: str | None
     return alignment.align_tokens(
         read_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json", tokenizers), _vocabulary("piece_bpe_32k.model", tokenizers),
         groups_as=_sha256).withColumnRenamed("groups", "groups_sha256")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document has personal data.
+
+    ``n_email, n_ip, n_card, n_phone`` count addresses and numbers and ``base_sha256`` is a checksum of their places;
+    ``spans`` lists these and the names that would give them away as ``kind:start:end``.
+    """
+    found = personal_data.mask_personal_data(read_table(spark, folder, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["kind"] != personal_data.NAME)
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
