@@ -6,8 +6,8 @@ their pointwise mutual information, log2 p(c|t) / p(c); the entity itself holds
 -log2 p(c|t) bits stay hidden.  Probabilities are estimated from the whole corpus: names near an entity against all
 places of the name.  A name that leaves too few bits hidden is masked next to the entity as well.
 
-Copies of a text say nothing new about a name, so its places are told apart by the characters around them, and
-places with the same surroundings count once.
+Copies of a text say nothing new about a name, so its places are told apart by the characters that follow, and
+places with the same continuation count once.
 
 Everything is Spark expressions, joins and aggregations.
 """
@@ -17,11 +17,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from graphsets.operators.rounds import RoundTables
+
 #: What follows a pattern, in the order in which spans at the same place are listed.  Quantifiers that cannot give anything
 #: back (``++``) and starts at the end of the last match (``\\G``) or of another run of characters keep long texts fast.
 KINDS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}",
+    "ip": r"(?=[0-9])(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[ -]?[0-9]){13,}+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
@@ -31,10 +33,10 @@ NAME = "name"
 
 #: Characters on each side of an entity in which names are looked for.
 NEAR = 100
-#: Characters on each side of a name that tell its places apart.
-AROUND = 8
-#: A capitalised word with its surroundings, without taking characters from the next.
-_NAME_PLACE = (rf"(?s)(?=(.{{{AROUND}}}(?<![\p{{L}}\p{{N}}@._%+-])\p{{Lu}}[\p{{L}}\p{{M}}]{{2,}}+(?![\p{{N}}@_%+-]).{{{AROUND}}}))")
+#: Characters after a name that tell its places apart.
+AFTER = 16
+#: A capitalised word and what follows, without taking characters from the next.
+_NAME_PLACE = rf"(?s)(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}@._%+-])(?=(\p{{Lu}}[\p{{L}}\p{{M}}]{{2,}}+(?![\p{{N}}@_%+-]).{{{AFTER}}}))"
 
 
 def mask_personal_data(docs: DataFrame, hidden_bits: float = 1.0, places: int = 3) -> DataFrame:
@@ -52,7 +54,7 @@ def mask_personal_data(docs: DataFrame, hidden_bits: float = 1.0, places: int =
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", text.alias("text"), F.xxhash64(text, "doc_id").alias("k1"), F.xxhash64("doc_id", text).alias("k2"))
-    entities = _entities(rows)
+    entities = RoundTables(docs.sparkSession, label="personal-data").write(_entities(rows), 0, "entities")
     spans = entities.select("k1", "k2", "start", "kind", "end").unionByName(_revealing_names(rows, entities, hidden_bits, places)).distinct()
     order = F.array_position(F.array(*map(F.lit, [*KINDS, NAME])), F.col("kind"))
     before = Window.partitionBy("k1", "k2").orderBy("start", order).rowsBetween(Window.unboundedPreceding, -1)
@@ -67,8 +69,8 @@ def mask_personal_data(docs: DataFrame, hidden_bits: float = 1.0, places: int =
 
 
 def _padded(text: Column) -> Column:
-    """The text with room for the surroundings of its first and last word."""
-    return F.concat(F.lit(" " * AROUND), text, F.lit(" " * AROUND))
+    """The text with room for what follows its last word."""
+    return F.concat(text, F.lit(" " * AFTER))
 
 
 def _entities(rows: DataFrame) -> DataFrame:
@@ -80,13 +82,15 @@ def _entities(rows: DataFrame) -> DataFrame:
         found = F.transform(F.arrays_zip(values.alias("v"), gaps.alias("g"), F.slice(gaps, 2, F.size(gaps)).alias("h")), lambda m: F.struct(
             m["v"].alias("value"), F.length(m["g"]).alias("gap"), F.right(m["g"], F.lit(NEAR)).alias("before"), F.left(m["h"], F.lit(NEAR)).alias("after")))
         found = F.transform(found, lambda m, i: F.struct(F.lit(kind).alias("kind"), i.alias("i"), m.alias("m")))
-        return F.when(F.contains("text", F.lit(_NEEDS[kind])), F.filter(found, lambda f: f["m"]["value"].isNotNull()))
+        # Most texts have no match; one look at them is enough.
+        there = F.contains("text", F.lit(_NEEDS[kind])) & F.col("text").rlike(pattern)
+        return F.when(there, F.filter(found, lambda f: f["m"]["value"].isNotNull()))
 
     none = F.array().cast("array<struct<kind:string,i:int,m:struct<value:string,gap:int,before:string,after:string>>>")
     every = rows.select("k1", "k2", F.explode(F.concat(*[F.coalesce(matches(k), none) for k in KINDS])).alias("f")) \
         .select("k1", "k2", "f.kind", "f.i", "f.m.*").distinct()
     so_far = Window.partitionBy("k1", "k2", "kind").orderBy("i")
-    end = F.sum(F.col("gap") + F.length("value")).over(so_far).cast("int") - AROUND
+    end = F.sum(F.col("gap") + F.length("value")).over(so_far).cast("int")
     return every.withColumn("end", end).withColumn("start", F.col("end") - F.length("value")).where(_valid()) \
         .select("k1", "k2", "kind", "start", "end", "value", "before", "after")
 
@@ -108,7 +112,7 @@ def _name_places(text: Column) -> Column:
 
 
 def _name(place: Column) -> Column:
-    return F.substring(place, F.lit(AROUND + 1), F.length(place) - 2 * AROUND)
+    return F.left(place, F.length(place) - AFTER)
 
 
 def _revealing_names(rows: DataFrame, entities: DataFrame, hidden_bits: float, places: int) -> DataFrame:
@@ -122,8 +126,8 @@ def _revealing_names(rows: DataFrame, entities: DataFrame, hidden_bits: float, p
         .join(asked, "name", "left_semi").groupBy("name").agg(F.count_distinct("place").alias("n"))
     revealing = together.join(everywhere, "name").where(-F.log2(F.col("n_near") / F.col("n")) < hidden_bits).select("kind", "value", "name")
     begin = F.col("start") - F.length("before")
-    # The surroundings of a place may stand in a window more than once.
+    # The same place may stand in a window more than once.
     at = F.explode(F.filter(F.sequence(F.lit(1), F.length("window")), lambda i: F.substring("window", i, F.length("place")) == F.col("place")))
     return near.join(revealing, ["kind", "value", "name"], "left_semi").withColumn("at", at) \
-        .select("k1", "k2", (begin + F.col("at") - 1 + AROUND).alias("start"), F.lit(NAME).alias("kind"),
-                (begin + F.col("at") - 1 + AROUND + F.length("name")).alias("end"))
+        .select("k1", "k2", (begin + F.col("at") - 1).alias("start"), F.lit(NAME).alias("kind"),
+                (begin + F.col("at") - 1 + F.length("name")).alias("end"))
