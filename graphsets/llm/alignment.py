@@ -29,10 +29,14 @@ from pyspark.sql import functions as F
 
 from graphsets.config import join_path, new_run_folder
 from graphsets.llm.texts import grouped, map_batches, text_slices
-from graphsets.llm.tokenizing import MAX_LENGTH, MAX_WORDS, words_between_spaces
+from graphsets.llm.tokenizing import MAX_LENGTH, words_between_spaces
 
 #: Bytes of text whose links share one table of token pairs.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 21
+#: Words given to the tokenizers at once; what they return takes a hundred times the memory of the text.
+WORDS_AT_ONCE = 1 << 13
+#: Words remembered in a Python worker before it starts afresh; about 100 MB.
+MAX_WORDS = 250_000
 #: Steps of each piece of a merge.
 PIECE = 64
 #: A pair of tokens as one number: the id of the first vocabulary, times this, and the other.
@@ -63,12 +67,12 @@ def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Aligned(NamedTuple):
-    """A word's tokens: their numbers, the groups as text, and the linked pairs."""
+    """A word's tokens: their numbers, the groups as text, and the linked pairs as 64-bit integers."""
 
     n_a: int
     n_b: int
     groups: str
-    links: np.ndarray
+    links: bytes
 
 
 class Aligner(dict):
@@ -107,7 +111,7 @@ class Aligner(dict):
         ends = np.searchsorted(i, np.cumsum([len(ids_a[k]) for k in same]) - 1) + 1 if same else []
         begin = 0
         for k, end in zip(same, ends):
-            found[words[k]] = Aligned(len(ids_a[k]), len(ids_b[k]), ";".join(groups[begin:end]), pairs[begin:end])
+            found[words[k]] = Aligned(len(ids_a[k]), len(ids_b[k]), ";".join(groups[begin:end]), pairs[begin:end].tobytes())
             begin = end
         if len(self) + len(found) > MAX_WORDS:
             self.clear()
@@ -183,18 +187,16 @@ def _align_block(memo: Aligner, block: int, part: pa.RecordBatch, groups_as: Cal
             known[word] = memo[word]
         else:
             new.append(word)
-    known |= memo.learn(new)
+    for at in range(0, len(new), WORDS_AT_ONCE):
+        known |= memo.learn(new[at:at + WORDS_AT_ONCE])
     texts = [[] if any(known[w] is None for w in set(words)) else words for words in texts]
     numbers = {w: k for k, w in enumerate(known)}
-    links = [np.zeros(0, np.int64) if f is None else f.links for f in known.values()]
-    size = np.array([len(x) for x in links], np.int64)
-    begin = np.cumsum(size) - size
     used, words_at = np.zeros(len(known), bool), np.array([numbers[w] for words in texts for w in words], np.int64)
-    used[words_at] = True
-    links = [x if u else x[:0] for x, u in zip(links, used)]
-    size = np.where(used, size, 0)
+    used[words_at] = True  # words that only rejected texts have count for nothing
+    links = [f.links if f and u else b"" for f, u in zip(known.values(), used)]
+    size = np.array([len(x) // 8 for x in links], np.int64)
     begin = np.cumsum(size) - size
-    pairs, place = np.unique(np.concatenate([np.zeros(0, np.int64), *links]), return_inverse=True)
+    pairs, place = np.unique(np.frombuffer(b"".join(links), np.int64), return_inverse=True)
     n = size[words_at]
     at = np.repeat(begin[words_at] - (np.cumsum(n) - n), n) + np.arange(n.sum())
     flat = place[at].astype(np.int32)

@@ -121,9 +121,9 @@ def _revealing_names(rows: DataFrame, entities: DataFrame, hidden_bits: float, p
     near = entities.withColumn("window", window).withColumn("place", F.explode(F.array_distinct(_name_places(F.col("window"))))) \
         .withColumn("name", _name(F.col("place")))
     together = near.groupBy("kind", "value", "name").agg(F.count_distinct(F.xxhash64("place")).alias("n_near")).where(F.col("n_near") >= places)
-    asked = together.select("name").distinct()
-    everywhere = rows.select(F.explode(_name_places(_padded(F.col("text")))).alias("place")).select(_name(F.col("place")).alias("name"), F.xxhash64("place").alias("place")) \
-        .join(asked, "name", "left_semi").groupBy("name").agg(F.count_distinct("place").alias("n"))
+    # Copies of a text have the same places, which are combined before they are shuffled.
+    everywhere = rows.select(F.explode(_name_places(_padded(F.col("text")))).alias("place")) \
+        .select(_name(F.col("place")).alias("name"), F.xxhash64("place").alias("place")).distinct().groupBy("name").agg(F.count("place").alias("n"))
     revealing = together.join(everywhere, "name").where(-F.log2(F.col("n_near") / F.col("n")) < hidden_bits).select("kind", "value", "name")
     begin = F.col("start") - F.length("before")
     # The same place may stand in a window more than once.

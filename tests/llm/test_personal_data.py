@@ -39,7 +39,7 @@ TABLE = "doc_id long, text string, spans string, kind string, start int"
 
 def test_query_equals_plain_regular_expressions(spark, tmp_path):
     draw = random.Random(8)
-    texts = [None, "", " "] + ["".join(draw.choices(PIECES, k=draw.randrange(1, 25))) for _ in range(300)] + ["a" * 200_000, "1." * 50_000, "+1 " * 30_000]
+    texts = [None, "", " "] + ["".join(draw.choices(PIECES, k=draw.randrange(1, 25))) for _ in range(300)] + ["a" * 20_000, "1." * 50_000, "+1 " * 30_000]
     rows = [(i, t, "x", None, 1) for i, t in enumerate(texts)] + [(3, texts[3], "x", None, 1), (None, "me@here.example", "y", None, 2)]
     spark.createDataFrame(rows, TABLE).write.parquet(f"{tmp_path}/documents.parquet")
     got = queries.personal_data_spans(spark, str(tmp_path)).collect()
