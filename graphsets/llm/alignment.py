@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -93,26 +94,36 @@ class Aligner(dict):
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(pieces)]
         self.length_a, self.length_b = (np.array([len(t) for t in table], np.int64) for table in (self.bytes_a, self.bytes_b))
+        # How each id is written inside a group and at the end of its side.
+        self.names_a, self.names_b = (np.array([[f"{i},", f"{i}{end}"] for i in range(len(table))], object)
+                                      for table, end in ((self.bytes_a, "|"), (self.bytes_b, ";")))
 
     def learn(self, words: list[str]) -> dict[str, Aligned | None]:
         """Align ``words`` and remember the short ones."""
         ids_a = [e.ids for e in self.a.encode_batch([" " + w for w in words], add_special_tokens=False)]
         ids_b = self.b.encode(words, num_threads=1)
+        spelled = lambda table, ids: b"".join(map(table.__getitem__, chain.from_iterable(ids)))
         found: dict[str, Aligned | None] = dict.fromkeys(words)
-        same = [k for k, w in enumerate(words)
-                if b"".join([self.bytes_a[i] for i in ids_a[k]]) == b"".join([self.bytes_b[i] for i in ids_b[k]]) == b" " + w.encode()]
-        flat_a, flat_b = (np.array([i for k in same for i in ids[k]], np.int64) for ids in (ids_a, ids_b))
+        same = range(len(words))
+        if not spelled(self.bytes_a, ids_a) == spelled(self.bytes_b, ids_b) == "".join([" " + w for w in words]).encode():
+            same = [k for k, w in enumerate(words) if spelled(self.bytes_a, ids_a[k:k + 1]) == spelled(self.bytes_b, ids_b[k:k + 1]) == b" " + w.encode()]
+            ids_a, ids_b = [ids_a[k] for k in same], [ids_b[k] for k in same]
+        n_a, n_b = list(map(len, ids_a)), list(map(len, ids_b))
+        flat_a, flat_b = (np.fromiter(chain.from_iterable(ids), np.int64, sum(n)) for ids, n in ((ids_a, n_a), (ids_b, n_b)))
         i, j = common_ends(np.cumsum(self.length_a[flat_a]), np.cumsum(self.length_b[flat_b]))
-        pairs = flat_a[i] * PAIR + flat_b[j]
-        names_a, names_b = list(map(str, flat_a.tolist())), list(map(str, flat_b.tolist()))
-        cuts_a, cuts_b = [0, *(i + 1).tolist()], [0, *(j + 1).tolist()]
-        groups = [",".join(names_a[p:q]) + "|" + ",".join(names_b[r:s])
-                  for p, q, r, s in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
-        ends = np.searchsorted(i, np.cumsum([len(ids_a[k]) for k in same]) - 1) + 1 if same else []
-        begin = 0
-        for k, end in zip(same, ends):
-            found[words[k]] = Aligned(len(ids_a[k]), len(ids_b[k]), ";".join(groups[begin:end]), pairs[begin:end].tobytes())
-            begin = end
+        pairs = (flat_a[i] * PAIR + flat_b[j]).tobytes()
+        # Each group's tokens of a stand before its tokens of b.
+        last_a, last_b = np.zeros(len(flat_a), np.int64), np.zeros(len(flat_b), np.int64)
+        last_a[i], last_b[j] = 1, 1
+        group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
+        written = np.empty(len(flat_a) + len(flat_b), object)
+        written[np.arange(len(flat_a)) + np.append(0, j + 1)[group_a]] = self.names_a[flat_a, last_a]
+        written[np.arange(len(flat_b)) + (i + 1)[group_b]] = self.names_b[flat_b, last_b]
+        written = written.tolist()
+        at, begin = 0, 0
+        for k, a, b, end in zip(same, n_a, n_b, np.append(0, np.cumsum(last_a))[np.cumsum(n_a, dtype=np.int64)].tolist()):
+            found[words[k]] = Aligned(a, b, "".join(written[at:at + a + b])[:-1], pairs[8 * begin:8 * end])
+            at, begin = at + a + b, end
         if len(self) + len(found) > MAX_WORDS:
             self.clear()
         self.update((w, f) for w, f in found.items() if len(w) <= MAX_LENGTH)
@@ -179,31 +190,31 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str, groups_as: Callable[
 
 def _align_block(memo: Aligner, block: int, part: pa.RecordBatch, groups_as: Callable[[str], str]) -> pa.RecordBatch:
     """One row for a block of documents.  ``links`` holds the links of all of them in order, as places in ``pairs``."""
-    texts = [words_between_spaces(t) if t else [] for t in part["text"].to_pylist()]
-    known: dict[str, Aligned | None] = {}
-    new = []
-    for word in {w for words in texts for w in words}:
-        if word in memo:
-            known[word] = memo[word]
-        else:
-            new.append(word)
+    numbers: dict[str, int] = {}
+    texts = [[numbers.setdefault(w, len(numbers)) for w in words_between_spaces(t)] if t else [] for t in part["text"].to_pylist()]
+    known = [memo.get(w) for w in numbers]
+    new = [w for w, f in zip(numbers, known) if f is None]
     for at in range(0, len(new), WORDS_AT_ONCE):
-        known |= memo.learn(new[at:at + WORDS_AT_ONCE])
-    texts = [[] if any(known[w] is None for w in set(words)) else words for words in texts]
-    numbers = {w: k for k, w in enumerate(known)}
-    used, words_at = np.zeros(len(known), bool), np.array([numbers[w] for words in texts for w in words], np.int64)
+        for word, found in memo.learn(new[at:at + WORDS_AT_ONCE]).items():
+            known[numbers[word]] = found
+    rejected = {k for k, f in enumerate(known) if f is None}
+    if rejected:
+        texts = [[] if not rejected.isdisjoint(words) else words for words in texts]
+    words_at = np.fromiter(chain.from_iterable(texts), np.int64)
+    used = np.zeros(len(known), bool)
     used[words_at] = True  # words that only rejected texts have count for nothing
-    links = [f.links if f and u else b"" for f, u in zip(known.values(), used)]
+    links = [f.links if f and u else b"" for f, u in zip(known, used)]
     size = np.array([len(x) // 8 for x in links], np.int64)
     begin = np.cumsum(size) - size
     pairs, place = np.unique(np.frombuffer(b"".join(links), np.int64), return_inverse=True)
     n = size[words_at]
     at = np.repeat(begin[words_at] - (np.cumsum(n) - n), n) + np.arange(n.sum())
     flat = place[at].astype(np.int32)
-    n_a, n_b = (np.array([0 if f is None else f[side] for f in known.values()], np.int64)[words_at] for side in (0, 1))
+    n_a, n_b = (np.array([0 if f is None else f[side] for f in known], np.int64)[words_at] for side in (0, 1))
     edges = np.cumsum([0, *map(len, texts)])
     total = lambda values: np.diff(np.append(0, np.cumsum(values))[edges])
-    groups = [groups_as(";".join([known[w].groups for w in words])) if words else "" for words in texts]
+    written = ["" if f is None else f.groups for f in known]
+    groups = [groups_as(";".join(map(written.__getitem__, words))) if words else "" for words in texts]
     rows = np.zeros(len(texts), np.int64)
     return pa.RecordBatch.from_arrays([
         pa.array([block]),
