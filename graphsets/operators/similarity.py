@@ -21,8 +21,8 @@ joins for near duplicate detection", WWW 2008) written as Spark joins:
 
 All bounds are integer arithmetic on the exact fraction t, and the final test is
 ``overlap * q >= p * union`` for t = p/q, so a ratio equal to t always qualifies.
-Postings stay rows; no step collects a posting list, and adaptive execution splits any
-join partition that a hot token still makes oversized.
+Postings stay rows; no step collects a posting list, and tokens that are in very many records are
+looked up apart from the others, so no task holds all rows of one token.
 """
 
 from __future__ import annotations
@@ -33,7 +33,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphsets.functions.numbers import ceil_times, ratio_at_least, threshold_fraction
+from graphsets.operators.partitioning import count_keys, look_up_counts
 from graphsets.operators.ranking import with_global_rank
+from graphsets.operators.rounds import RoundTables
 
 
 def _tokens(records: DataFrame) -> DataFrame:
@@ -55,23 +57,20 @@ def token_ranks(records: DataFrame) -> DataFrame:
                             "token_rank", base=0).select("token", "freq", "token_rank")
 
 
-def order_tokens_by_rarity(records: DataFrame, freq: DataFrame | None = None) -> DataFrame:
+def order_tokens_by_rarity(records: DataFrame) -> DataFrame:
     """``record_id, tokens, size``: each record's distinct tokens sorted by
-    ``(freq, token)``, rarest first.  Empty records keep a row with size 0."""
-    return _ordered_with_freqs(records, freq).drop("freqs")
-
-
-def _ordered_with_freqs(records: DataFrame, freq: DataFrame | None = None) -> DataFrame:
-    """As :func:`order_tokens_by_rarity`, plus ``freqs``: each token's record count."""
-    freq = token_frequencies(records) if freq is None else freq
-    exploded = records.select("record_id", F.explode_outer(F.array_distinct("tokens")).alias("token"))
-    with_freq = exploded.join(freq, "token", "left")
+    ``(freq, token)``, rarest first.  Empty records keep a row with size 0.
+
+    The rows of tokens are written once and read for counting and for sorting.  A token that
+    is in very many records is looked up apart, so its rows stay spread over all tasks
+    (see :func:`graphsets.operators.partitioning.look_up_counts`)."""
+    rows = RoundTables(records.sparkSession, label="tokens").write(
+        records.select("record_id", F.explode_outer(F.array_distinct("tokens")).alias("token")), 0)
+    with_freq = look_up_counts(rows, count_keys(rows, "token"), "token", "record_id", "freq")
     ordered = with_freq.groupBy("record_id").agg(F.array_sort(F.collect_list(
         F.when(F.col("token").isNotNull(), F.struct("freq", "token")))).alias("_o"))
-    return ordered.select("record_id",
-                          F.transform("_o", lambda x: x["token"]).alias("tokens"),
-                          F.size("_o").cast("bigint").alias("size"),
-                          F.transform("_o", lambda x: x["freq"]).alias("freqs"))
+    return ordered.select("record_id", F.transform("_o", lambda x: x["token"]).alias("tokens"),
+                          F.size("_o").cast("bigint").alias("size"))
 
 
 def prefix_length(size: Column, frac: Fraction) -> Column:
@@ -101,8 +100,8 @@ def candidate_pairs(index: DataFrame) -> DataFrame:
 
     The pairs of one token grow with the square of its postings, so a frequent token's
     pair grid is split into salted cells (see :func:`_salted_sides`)."""
-    counts = index.groupBy("token").agg(F.count(F.lit(1)).alias("_postings"))
-    counted = index.join(counts, "token")
+    index = RoundTables(index.sparkSession, label="prefixes").write(index, 0)
+    counted = look_up_counts(index, count_keys(index, "token"), "token", "record_id", "_postings")
     a, b = _salted_sides(
         counted.select(F.col("token").alias("_tok_a"), F.col("record_id").alias("id_a"),
                        F.col("pos").alias("pos_a"), F.col("size").alias("size_a"), "_postings"),
@@ -195,17 +194,15 @@ def _bucket_base(frac: Fraction) -> float:
     return max(float(1 / frac), 1.1)
 
 
-def _indexed(records: DataFrame, frac: Fraction, freq: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """``(ordered, index)`` for the non-empty records; index rows carry ``freq``, the
-    token's record count, an upper bound of its postings."""
-    ordered = _ordered_with_freqs(records, freq).where(F.col("size") > 0)
+def _indexed(records: DataFrame, frac: Fraction) -> tuple[DataFrame, DataFrame]:
+    """``(ordered, index)`` for the non-empty records, both written; index rows carry ``postings``,
+    the number of prefixes with the token, which is small for the frequent ones."""
+    store = RoundTables(records.sparkSession, label="similarity")
+    ordered = store.write(order_tokens_by_rarity(records).where(F.col("size") > 0), 0, "ordered")
     plen = prefix_length(F.col("size"), frac).cast("int")
-    index = ordered.select(
-        "record_id", "size",
-        F.posexplode(F.slice(F.arrays_zip("tokens", "freqs"), 1, plen)).alias("pos", "_tf")) \
-        .select(F.col("_tf.tokens").alias("token"), "record_id", F.col("pos").cast("bigint").alias("pos"),
-                "size", F.col("_tf.freqs").alias("freq"))
-    return ordered.drop("freqs"), index
+    index = store.write(ordered.select("record_id", "size", F.posexplode(F.slice("tokens", 1, plen)).alias("pos", "token"))
+                        .select("token", "record_id", F.col("pos").cast("bigint").alias("pos"), "size"), 0, "index")
+    return ordered, look_up_counts(index, count_keys(index, "token"), "token", "record_id", "postings")
 
 
 def _filtered_candidates(probe: DataFrame, build: DataFrame, frac: Fraction,
@@ -223,18 +220,18 @@ def _filtered_candidates(probe: DataFrame, build: DataFrame, frac: Fraction,
     hi = F.floor(F.col("size") * F.lit(q) / F.lit(p)).cast("bigint")
     a = probe.select(
         F.col("token").alias("_tok_a"), F.col("record_id").alias("id_a"),
-        F.col("pos").alias("pos_a"), F.col("size").alias("size_a"), "freq",
+        F.col("pos").alias("pos_a"), F.col("size").alias("size_a"), "postings",
         F.explode(F.sequence(_size_bucket(lo, base), _size_bucket(hi, base))).alias("_bkt_a"))
     b = build.select(
         F.col("token").alias("_tok_b"), F.col("record_id").alias("id_b"),
-        F.col("pos").alias("pos_b"), F.col("size").alias("size_b"), "freq",
+        F.col("pos").alias("pos_b"), F.col("size").alias("size_b"), "postings",
         _size_bucket(F.col("size"), base).alias("_bkt_b"))
-    a, b = _salted_sides(a, b, F.col("freq"))
+    a, b = _salted_sides(a, b, F.col("postings"))
     ids_ok = (F.col("id_a") < F.col("id_b")) if ordered_pairs else (F.col("id_a") != F.col("id_b"))
     cond = (F.col("_tok_a") == F.col("_tok_b")) & (F.col("_bkt_a") == F.col("_bkt_b")) \
         & (F.col("_sa_a") == F.col("_sa_b")) & (F.col("_sb_a") == F.col("_sb_b")) & ids_ok \
         & positional_ok(F.col("pos_a"), F.col("size_a"), F.col("pos_b"), F.col("size_b"), frac)
-    pairs = a.drop("freq").join(b.drop("freq"), cond).select("id_a", "id_b")
+    pairs = a.drop("postings").join(b.drop("postings"), cond).select("id_a", "id_b")
     if not ordered_pairs:
         pairs = pairs.select(F.least("id_a", "id_b").alias("id_a"),
                              F.greatest("id_a", "id_b").alias("id_b"))
