@@ -104,10 +104,11 @@ def reverse_adjacency(spark: SparkSession, folder: str) -> DataFrame:
     return traversal.reverse_adjacency(_edges(spark, folder))
 
 
-def _routes_to_hub(spark: SparkSession, folder: str, edges: DataFrame | None = None) -> DataFrame:
+def _routes_to_hub(spark: SparkSession, folder: str, edges: DataFrame | None = None,
+                   state_dir: str | None = None) -> DataFrame:
     edges = _edges(spark, folder) if edges is None else edges
     hub = _hub(spark, folder)
-    return traversal.shortest_routes(edges, traversal.targets_frame(edges, hub))
+    return traversal.shortest_routes(edges, traversal.targets_frame(edges, hub), state_dir=state_dir)
 
 
 def shortest_distances_to(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,9 +127,10 @@ def node_weight_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return edge_stats.weight_quantiles(_edges(spark, folder))
 
 
-def shortest_paths_to(spark: SparkSession, folder: str) -> DataFrame:
-    """Least total weight and the chosen route from every node to the main hub."""
-    routes = _routes_to_hub(spark, folder)
+def shortest_paths_to(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """Least total weight and the chosen route from every node to the main hub.  A run that stopped
+    resumes after its last complete round when it gets the same ``state_dir`` again."""
+    routes = _routes_to_hub(spark, folder, state_dir=state_dir)
     return traversal.route_paths(routes).select("node", "distance", "path", "hops")
 
 

@@ -9,8 +9,8 @@ Command line::
 
     python -m graphsets.plans.jobs incoming-average   INPUT OUTPUT
     python -m graphsets.plans.jobs outgoing-average   INPUT OUTPUT
-    python -m graphsets.plans.jobs shortest-paths     INPUT OUTPUT [--target N]
-    python -m graphsets.plans.jobs reachable-count    INPUT [--source N]
+    python -m graphsets.plans.jobs shortest-paths     INPUT OUTPUT [--target N] [--state FOLDER]
+    python -m graphsets.plans.jobs reachable-count    INPUT [--source N] [--quarantine FOLDER]
     python -m graphsets.plans.jobs set-similarity     INPUT OUTPUT THRESHOLD
     python -m graphsets.plans.jobs load-edges         INPUT TABLE
     python -m graphsets.plans.jobs load-sets          INPUT TABLE
@@ -23,12 +23,11 @@ from __future__ import annotations
 
 import argparse
 import sys
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphsets.config import build_session, join_path
+from graphsets.config import build_session, join_path, new_run_folder
 from graphsets.functions.numbers import plain_decimal, threshold_fraction
 from graphsets.operators import edge_stats, records, similarity, traversal
 from graphsets.sources import edge_lines as edge_text
@@ -83,23 +82,20 @@ def outgoing_average_ranked_job(lines: DataFrame, output: str) -> tuple[DataFram
 def shortest_paths_to_target_job(lines: DataFrame, output: str, target=None,
                                  state_dir: str | None = None) -> tuple[DataFrame, str]:
     """Least total weight and the chosen route from every node to ``target`` as
-    ``node<TAB>distance<TAB>path`` lines in node order.  Rounds are kept in
-    ``state_dir``, by default a new folder under the output.  A stopped run that is given
-    its folder again, with the same lines and target, resumes at its last complete round.  A negative cycle on a route to the target raises before
-    anything is written."""
+    ``node<TAB>distance<TAB>path`` lines in node order.  A stopped run that was given a
+    ``state_dir`` resumes at its last complete round when it is started again with it; a folder that
+    holds the rounds of other lines or another target is refused.  A negative cycle on a route to the
+    target raises before anything is written."""
     edges = _edges_and_quarantine(lines, output)
     if target is None:
         target = traversal.main_hub(edges)
-    state_dir = state_dir or join_path(output, f"_rounds-{uuid.uuid4().hex[:12]}")
-    routes = traversal.shortest_routes(edges, traversal.targets_frame(edges, target),
-                                       state_dir=state_dir)
-    paths = traversal.route_paths(routes, join_path(state_dir, "paths")) \
-        .select("node", "distance", "path")
+    routes = traversal.shortest_routes(edges, traversal.targets_frame(edges, target), state_dir=state_dir)
+    paths = traversal.route_paths(routes).select("node", "distance", "path")
     return paths, sinks.write_shortest_paths(paths, output)
 
 
 def reachable_count_job(lines: DataFrame, source=None, quarantine_to: str | None = None,
-                        out=sys.stdout) -> DataFrame:
+                        out=None) -> DataFrame:
     """Count the nodes other than ``source`` reachable along edge direction and print
     the number.  Only the endpoints are read, so a line with a bad weight is still an
     edge."""
@@ -148,10 +144,11 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("input")
     p.add_argument("output")
     p.add_argument("--target", type=int)
+    p.add_argument("--state", help="folder for the rounds, with which a stopped run can be resumed")
     p = sub.add_parser("reachable-count")
     p.add_argument("input")
     p.add_argument("--source", type=int)
-    p.add_argument("--quarantine")
+    p.add_argument("--quarantine", help="folder for unreadable lines (default: a new one under spark.checkpoint.dir)")
     p = sub.add_parser("set-similarity")
     p.add_argument("input")
     p.add_argument("output")
@@ -175,9 +172,11 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "outgoing-average":
         outgoing_average_ranked_job(lines, args.output)
     elif args.job == "shortest-paths":
-        shortest_paths_to_target_job(lines, args.output, args.target)
+        shortest_paths_to_target_job(lines, args.output, args.target, args.state)
     elif args.job == "reachable-count":
-        reachable_count_job(lines, args.source, args.quarantine)
+        quarantine = args.quarantine or new_run_folder(spark, "reachable-count")
+        reachable_count_job(lines, args.source, quarantine)
+        print(f"unreadable lines: {_quarantine_folder(quarantine)}", file=sys.stderr)
     elif args.job == "set-similarity":
         set_similarity_join_job(lines, args.output, args.threshold)
     return 0

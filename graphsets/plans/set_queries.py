@@ -7,6 +7,8 @@ time; every query below starts from that resolution.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from graphsets.config import join_path, new_run_folder
 from graphsets.functions.words import normalise_words
 from graphsets.operators import components, records, similarity, token_pairs
 from graphsets.sources import sinks, tables
+from graphsets.sources.logs import append_log, read_log
 
 THRESHOLD = 0.5
 NEAR_DUPLICATE_THRESHOLD = 0.8
@@ -130,19 +133,31 @@ def similar_pair_counts_by_threshold(spark: SparkSession, folder: str) -> DataFr
     return similarity.pair_counts_by_threshold(_sets(spark, folder), [0.5, 0.6, 0.7, 0.8, 0.9, 1.0])
 
 
-def similarity_join_new_batch(spark: SparkSession, folder: str) -> DataFrame:
+def similarity_join_new_batch(spark: SparkSession, folder: str, pair_table: str | None = None) -> DataFrame:
     """Pairs with Jaccard >= 0.5 involving a basket loaded on the latest UTC day,
-    appended to a pair table and returned."""
+    appended to the table of pairs in folder ``pair_table`` (by default a new one) and returned.
+    Running a day again appends nothing."""
     clean = records.clean_sets(tables.basket_sets(spark, folder))
     day = F.floor(F.unix_micros("loaded_at") / F.lit(86_400_000_000))
     last_day = clean.agg(F.max(day)).collect()[0][0]
+    table = pair_table or new_run_folder(spark, "pair-table")
+    log, schema = join_path(table, "_days"), "day bigint, path string"
+    done = read_log(spark, log, schema).where(F.col("day").eqNullSafe(last_day)).first()
+    if done:
+        return spark.read.parquet(done["path"])
     new_ids = clean.where(day == F.lit(last_day)).select("record_id")
-    pairs = similarity.similarity_join_new(clean.select("record_id", "tokens"), new_ids, THRESHOLD)
-    out = join_path(new_run_folder(spark, "pair-table"), "pairs")
-    pairs.write.mode("append").parquet(out)
+    out = join_path(table, f"day={last_day}-{uuid.uuid4().hex[:8]}")
+    similarity.similarity_join_new(clean.select("record_id", "tokens"), new_ids, THRESHOLD).write.parquet(out)
+    append_log(spark, log, schema, [(last_day, out)])
     return spark.read.parquet(out)
 
 
+def similar_pair_table(spark: SparkSession, pair_table: str) -> DataFrame:
+    """All pairs that :func:`similarity_join_new_batch` appended to a table."""
+    paths = [r["path"] for r in read_log(spark, join_path(pair_table, "_days"), "day bigint, path string").collect()]
+    return spark.read.parquet(*paths)
+
+
 def approx_frequent_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens in at least 0.1 % of the baskets, with their basket counts."""
     return similarity.frequent_tokens(_sets(spark, folder), 0.001)

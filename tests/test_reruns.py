@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from frames import rows_differ
 from pyspark.sql import functions as F
 
 from graphsets.functions.words import normalise_words
-from graphsets.plans import jobs, stream_queries
+from graphsets.operators import rounds
+from graphsets.plans import jobs, set_queries, stream_queries
 from graphsets.sources.text_lines import new_version
 
 
@@ -41,3 +43,39 @@ def test_versions_sort_by_age():
 def test_case_does_not_split_composed_letters(spark):
     words = spark.createDataFrame([(["ΐ", "ΐ".upper()],)], "w array<string>")
     assert words.select(F.size(normalise_words(F.col("w")))).first()[0] == 1
+
+
+def test_stopped_routes_resume_from_the_command_line(spark, scratch_dir, monkeypatch, capsys):
+    text, state = os.path.join(scratch_dir, "roads.txt"), os.path.join(scratch_dir, "state")
+    with open(text, "w") as f:
+        f.writelines(f"{i} {i + 1} {i} 1.5\n" for i in range(8))
+        f.write("9 x 3 1.0\n")
+    run = lambda *more: jobs.main(["shortest-paths", text, os.path.join(scratch_dir, "out"), "--state", state, *more])
+    written, write = [], rounds.RoundTables.write
+
+    def stop_at_five(self, df, number, name="round"):
+        if number == 5 and len(written) < 6:
+            raise KeyboardInterrupt
+        written.append((name, number))
+        return write(self, df, number, name)
+
+    monkeypatch.setattr(rounds.RoundTables, "write", stop_at_five)
+    with pytest.raises(KeyboardInterrupt):
+        run("--target", "0")
+    before = len(written)
+    written += [("stopped", 0)] * 6
+    assert run("--target", "0") == 0
+    assert [n for name, n in written[before:] if name == "round"] == [5, 6, 7, 8, 9]
+    with pytest.raises(rounds.OtherJobError):
+        run("--target", "3")
+    assert jobs.main(["reachable-count", text, "--source", "8"]) == 0
+    shown = capsys.readouterr()
+    assert shown.out.strip().endswith("8")
+    assert spark.read.parquet(shown.err.split("unreadable lines: ")[1].strip() + "/v-*").count() == 1
+
+
+def test_pairs_of_a_day_are_appended_once(spark, small, scratch_dir):
+    table = os.path.join(scratch_dir, "pairs")
+    first = set_queries.similarity_join_new_batch(spark, small, table).collect()
+    assert set_queries.similarity_join_new_batch(spark, small, table).count() == len(first)
+    assert rows_differ(set_queries.similar_pair_table(spark, table).collect(), first) is None
