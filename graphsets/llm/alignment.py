@@ -36,8 +36,10 @@ from graphsets.llm.tokenizing import MAX_LENGTH, words_between_spaces
 BLOCK_BYTES = 1 << 21
 #: Words given to the tokenizers at once; what they return takes a hundred times the memory of the text.
 WORDS_AT_ONCE = 1 << 13
-#: Words remembered in a Python worker before it starts afresh; about 100 MB.
-MAX_WORDS = 250_000
+#: Words remembered in a Python worker before it starts afresh; about 50 MB.
+MAX_WORDS = 100_000
+#: Places that tell whether a word was met before; most words never come again and are not worth remembering.
+MET = 1 << 22
 #: Steps of each piece of a merge.
 PIECE = 64
 #: A pair of tokens as one number: the id of the first vocabulary, times this, and the other.
@@ -81,6 +83,7 @@ class Aligner(dict):
 
     def __init__(self, path_a: str, path_b: str):
         super().__init__()
+        self.met = bytearray(MET)
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
@@ -99,7 +102,7 @@ class Aligner(dict):
                                       for table, end in ((self.bytes_a, "|"), (self.bytes_b, ";")))
 
     def learn(self, words: list[str]) -> dict[str, Aligned | None]:
-        """Align ``words`` and remember the short ones."""
+        """Align ``words`` and remember the short ones that were met before."""
         ids_a = [e.ids for e in self.a.encode_batch([" " + w for w in words], add_special_tokens=False)]
         ids_b = self.b.encode(words, num_threads=1)
         spelled = lambda table, ids: b"".join(map(table.__getitem__, chain.from_iterable(ids)))
@@ -126,7 +129,12 @@ class Aligner(dict):
             at, begin = at + a + b, end
         if len(self) + len(found) > MAX_WORDS:
             self.clear()
-        self.update((w, f) for w, f in found.items() if len(w) <= MAX_LENGTH)
+            self.met = bytearray(MET)
+        for word, aligned in found.items():
+            place = hash(word) % MET
+            if self.met[place] and len(word) <= MAX_LENGTH:
+                self[word] = aligned
+            self.met[place] = 1
         return found
 
 
