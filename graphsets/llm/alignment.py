@@ -35,9 +35,9 @@ from graphsets.llm.tokenizing import MAX_LENGTH, words_between_spaces
 #: Bytes of text whose links share one table of token pairs.
 BLOCK_BYTES = 1 << 21
 #: Words given to the tokenizers at once; what they return takes a hundred times the memory of the text.
-WORDS_AT_ONCE = 1 << 13
-#: Words remembered in a Python worker before it starts afresh; about 50 MB.
-MAX_WORDS = 100_000
+WORDS_AT_ONCE = 1 << 11
+#: Words remembered in a Python worker before it starts afresh; about 25 MB.
+MAX_WORDS = 50_000
 #: Places that tell whether a word was met before; most words never come again and are not worth remembering.
 MET = 1 << 22
 #: Steps of each piece of a merge.
