@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphsets.config import join_path, new_run_folder
-from graphsets.llm.texts import grouped, map_batches, text_slices
+from graphsets.llm.texts import grouped, map_batches, map_group_pairs, text_slices
 from graphsets.llm.tokenizing import MAX_LENGTH, words_between_spaces
 
 #: Bytes of text whose links share one table of token pairs.
@@ -42,6 +42,8 @@ MAX_WORDS = 50_000
 MET = 1 << 22
 #: Steps of each piece of a merge.
 PIECE = 64
+#: Pairs of tokens in one row.  Parquet is written and read many rows at a time, so no row may be large.
+PAIRS_IN_ROW = 1 << 10
 #: A pair of tokens as one number: the id of the first vocabulary, times this, and the other.
 PAIR = 1 << 32
 
@@ -156,8 +158,8 @@ def _aligner(path_a: str, path_b: str) -> Aligner:
     return Aligner(path_a, path_b)
 
 
-_BLOCKS = ("block long, docs array<struct<doc_id: {id}, n_a: long, n_b: long, n_groups: long, groups: string>>, "
-           "links binary, pairs array<struct<pair: long, n: long>>")
+_BLOCKS = ("block long, doc_id {id}, n_a long, n_b long, n_groups long, groups string, links binary, "
+           "pairs array<struct<pair: long, n: long>>")
 
 
 def align_tokens(docs: DataFrame, path_a: str, path_b: str, groups_as: Callable[[str], str] = str) -> DataFrame:
@@ -178,26 +180,25 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str, groups_as: Callable[
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo, block = _aligner(path_a, path_b), TaskContext.get().partitionId() << 32
         for part in text_slices(batches, limit=BLOCK_BYTES):
-            yield _align_block(memo, block, part, groups_as)
+            yield from _align_block(memo, block, part, groups_as)
             block += 1
 
     folder = join_path(new_run_folder(docs.sparkSession, "alignment"), "blocks")
     map_batches(docs.select("doc_id", "text"), align, _BLOCKS.format(id=kind)).write.parquet(folder)
-    blocks = docs.sparkSession.read.parquet(folder)
+    blocks, aligned = (docs.sparkSession.read.parquet(folder) for _ in range(2))
     # Each block asks once for every pair in it.
     asked = blocks.select("block", F.inline("pairs"))
     counts = asked.groupBy("pair").agg(F.sum("n").alias("count"))
     most = counts.groupBy((F.col("pair") % PAIR).alias("b")).agg(F.max("count").alias("most"))
     judged = counts.withColumn("b", F.col("pair") % PAIR).join(most, "b").select("pair", "count", (F.col("count") == F.col("most")).alias("best"))
-    tables = asked.select("block", "pair").join(judged, "pair").groupBy("block") \
-        .agg(F.array_sort(F.collect_list(F.struct("pair", "count", "best"))).alias("pairs"))
-    known = blocks.select("block", "docs", "links").join(tables, "block", "left")
-    return map_batches(known.select("docs", "links", F.col("pairs.count").alias("count"), F.col("pairs.best").alias("best")), _sum_up,
-                       f"doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
+    tables = asked.select("block", "pair").join(judged, "pair").select("block", "pair", "count", "best")
+    return map_group_pairs(aligned.where("links IS NOT NULL").drop("pairs"), tables, "block", _sum_up,
+                           f"doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
 
 
-def _align_block(memo: Aligner, block: int, part: pa.RecordBatch, groups_as: Callable[[str], str]) -> pa.RecordBatch:
-    """One row for a block of documents.  ``links`` holds the links of all of them in order, as places in ``pairs``."""
+def _align_block(memo: Aligner, block: int, part: pa.RecordBatch, groups_as: Callable[[str], str]) -> Iterator[pa.RecordBatch]:
+    """A row for each document of a block, and rows with the block's distinct ``pairs`` in ascending order.  ``links``
+    holds a document's links in order, as places among these pairs; it is null in the rows of pairs."""
     numbers: dict[str, int] = {}
     texts = [[numbers.setdefault(w, len(numbers)) for w in words_between_spaces(t)] if t else [] for t in part["text"].to_pylist()]
     known = [memo.get(w) for w in numbers]
@@ -223,27 +224,22 @@ def _align_block(memo: Aligner, block: int, part: pa.RecordBatch, groups_as: Cal
     total = lambda values: np.diff(np.append(0, np.cumsum(values))[edges])
     written = ["" if f is None else f.groups for f in known]
     groups = [groups_as(";".join(map(written.__getitem__, words))) if words else "" for words in texts]
-    rows = np.zeros(len(texts), np.int64)
-    return pa.RecordBatch.from_arrays([
-        pa.array([block]),
-        grouped(rows, 1, doc_id=part["doc_id"], n_a=total(n_a), n_b=total(n_b), n_groups=total(n), groups=pa.array(groups, pa.string())),
-        pa.array([flat.tobytes()], pa.binary()),
-        grouped(np.zeros(len(pairs), np.int64), 1, pair=pairs, n=np.bincount(flat, minlength=len(pairs)))],
-        ["block", "docs", "links", "pairs"])
-
-
-def _sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each document of each block."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            docs = batch["docs"][row].values
-            flat = np.frombuffer(batch["links"][row].as_py(), np.int32)
-            edges = np.append(0, np.cumsum(docs.field("n_groups").to_numpy()))
-            totals = [np.diff(edges)]  # one link ends each group
-            for name in ("best", "count"):
-                values = batch[name][row].values
-                values = np.zeros(0, np.int64) if values is None else values.to_numpy(zero_copy_only=False).astype(np.int64)
-                totals.append(np.diff(np.append(0, np.cumsum(values[flat]))[edges]))
-            names = ["doc_id", "n_a", "n_b", "n_groups"]
-            yield pa.RecordBatch.from_arrays([*[docs.field(c) for c in names], *map(pa.array, totals), docs.field("groups")],
-                                             [*names, "n_links", "n_best", "count_sum", "groups"])
+    ends = 4 * np.append(0, np.cumsum(n))[edges]
+    links = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(flat)])
+    docs = {"block": np.full(len(texts), block), "doc_id": part["doc_id"], "n_a": total(n_a), "n_b": total(n_b),
+            "n_groups": total(n), "groups": pa.array(groups, pa.string()), "links": links}
+    n_rows = -(-len(pairs) // PAIRS_IN_ROW)
+    known = grouped(np.arange(len(pairs)) // PAIRS_IN_ROW, n_rows, pair=pairs, n=np.bincount(flat, minlength=len(pairs)))
+    docs = pa.RecordBatch.from_pydict(docs | {"pairs": pa.nulls(len(texts), known.type)})
+    yield docs
+    yield pa.RecordBatch.from_pydict({c.name: pa.nulls(n_rows, c.type) for c in docs.schema} | {"block": np.full(n_rows, block), "pairs": known})
+
+
+def _sum_up(docs: pa.Table, pairs: pa.Table) -> pa.Table:
+    """A row for each document of one block."""
+    order = np.argsort(pairs["pair"].to_numpy())
+    flat = order[np.frombuffer(b"".join(docs["links"].to_pylist()), np.int32)]
+    edges = np.append(0, np.cumsum(docs["n_groups"].to_numpy()))
+    total = lambda name: np.diff(np.append(0, np.cumsum(pairs[name].to_numpy().astype(np.int64)[flat]))[edges])
+    return pa.table({c: docs[c] for c in ("doc_id", "n_a", "n_b", "n_groups")}
+                    | {"n_links": np.diff(edges), "n_best": total("best"), "count_sum": total("count"), "groups": docs["groups"]})  # one link ends each group

@@ -8,6 +8,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -61,6 +62,20 @@ def test_query_equals_text_by_text_alignment(spark, tmp_path):
     assert [tuple(r)[1:] for r in sorted(got)] == expected(texts)
 
 
+def test_no_row_between_the_steps_grows_with_the_block():
+    """Thousands of rows are held at once when they are written and read."""
+    folder = os.environ["TOKENIZER_DIR"]
+    draw = random.Random(7)
+    texts = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=400)) for _ in range(500)]
+    part = pa.RecordBatch.from_pydict({"doc_id": list(range(500)), "text": texts})
+    memo = alignment.Aligner(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    batches = list(alignment._align_block(memo, 3, part, str))
+    assert sum(b.num_rows - b["links"].null_count for b in batches) == 500
+    assert max(b.slice(i, 1).nbytes for b in batches for i in range(b.num_rows)) < 20_000
+    pairs = [p["pair"] for b in batches for row in b["pairs"].to_pylist() for p in row or []]
+    assert len(pairs) > alignment.PAIRS_IN_ROW and pairs == sorted(set(pairs))
+
+
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     assert queries.aligned_tokenizers(spark, str(tmp_path)).collect() == []
