@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from graphsets.operators import importance, partitioning, route_load, strong_components, token_pairs, traversal
 
@@ -110,3 +111,12 @@ def test_token_pairs_equal_counting_all_pairs(spark, monkeypatch, split):
     freq = Counter(t for s in sets.values() for t in s)
     pairs = Counter(p for s in sets.values() for p in itertools.combinations(sorted(s), 2))
     assert sorted(map(tuple, got)) == sorted((a, b, n, freq[a], freq[b]) for (a, b), n in pairs.items() if n >= 5)
+
+
+def test_pairs_of_large_sets_are_not_shuffled(spark):
+    # Made-up sets of 600 tokens, with 179,700 pairs each.
+    sets = spark.range(6).select(F.col("id").alias("record_id"), F.sequence(F.lit(1), F.lit(600)).cast("array<bigint>").alias("tokens"))
+    members = sets.select("record_id", F.explode("tokens").alias("token"), F.lit(6).cast("bigint").alias("freq"))
+    assert token_pairs.deal_into_cells(members, 8).agg(F.sum(F.size("tokens"))).first()[0] <= 6 * 600 * 8
+    found = token_pairs.frequent_pairs(sets, 5)
+    assert found.distinct().count() == found.where("pair_count = 6 AND freq_a = 6 AND freq_b = 6").count() == 179_700
