@@ -104,22 +104,24 @@ def reverse_adjacency(spark: SparkSession, folder: str) -> DataFrame:
     return traversal.reverse_adjacency(_edges(spark, folder))
 
 
-def _routes_to_hub(spark: SparkSession, folder: str, edges: DataFrame | None = None,
-                   state_dir: str | None = None) -> DataFrame:
-    edges = _edges(spark, folder) if edges is None else edges
-    hub = _hub(spark, folder)
-    return traversal.shortest_routes(edges, traversal.targets_frame(edges, hub), state_dir=state_dir)
+def _routes_to_hub(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    edges = _edges(spark, folder)
+    return traversal.shortest_routes(edges, traversal.targets_frame(edges, _hub(spark, folder)), state_dir=state_dir)
+
+
+def _distances_to_hub(spark: SparkSession, folder: str, edges: DataFrame) -> DataFrame:
+    return traversal.shortest_distances(edges, traversal.targets_frame(edges, _hub(spark, folder))).select("node", "distance")
 
 
 def shortest_distances_to(spark: SparkSession, folder: str) -> DataFrame:
     """Least total weight from every node to the main hub."""
-    return _routes_to_hub(spark, folder).select("node", "distance")
+    return _distances_to_hub(spark, folder, _edges(spark, folder))
 
 
 def shortest_distances_from(spark: SparkSession, folder: str) -> DataFrame:
     """Least total weight from the main hub, as a depot, to every node it reaches."""
     turned = _edges(spark, folder).select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
-    return _routes_to_hub(spark, folder, turned).select("node", "distance")
+    return _distances_to_hub(spark, folder, turned)
 
 
 def node_weight_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,7 +149,7 @@ def shortest_distances_from_snapshot(spark: SparkSession, folder: str) -> DataFr
     snapshot = merges.latest_per_edge(edges).select("src", "dst", "weight")
     anonymous = edges.where(F.col("edge_id").isNull()).select("src", "dst", "weight")
     current = snapshot.unionByName(anonymous)
-    return _routes_to_hub(spark, folder, current).select("node", "distance")
+    return _distances_to_hub(spark, folder, current)
 
 
 def shortest_distances_multi_target(spark: SparkSession, folder: str) -> DataFrame:

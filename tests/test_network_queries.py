@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from graphsets.operators import importance, partitioning, route_load, strong_components, token_pairs, traversal
+from graphsets.operators import importance, partitioning, rounds, route_load, strong_components, token_pairs, traversal
 
 LINKS = "src bigint, dst bigint"
 
@@ -99,6 +99,38 @@ def test_negative_cycle_is_found_long_before_all_nodes_have_had_a_round(spark, m
     assert {r.target: r.has_negative_cycle for r in found} == {0: True, 598: False}
 
 
+def test_distances_to_many_targets_share_rows(spark):
+    # A ring of 12 one-way roads and more targets than fit into one row of the search.
+    ring = spark.createDataFrame([(i, (i + 1) % 12, 1.0 + i % 2) for i in range(12)], LINKS + ", weight double")
+    targets = spark.createDataFrame([(t,) for t in [*range(10), 99]], "target bigint")
+    way = lambda node, target: [(node + k) % 12 for k in range((target - node) % 12)]
+    expected = {(t, v): (sum(1.0 + i % 2 for i in way(v, t)), len(way(v, t)), (v + 1) % 12 if v != t else None) for t in range(10) for v in range(12)}
+    found = traversal.shortest_routes(ring, targets).collect()
+    assert {(r.target, r.node): (r.distance, r.hops, r.next_hop) for r in found} == expected and len(found) == 120
+
+
+def test_search_writes_one_row_per_node_for_all_targets(spark, monkeypatch):
+    ring = spark.createDataFrame([(i, (i + 1) % 4, 1.0) for i in range(4)], LINKS + ", weight double")
+    sizes, write = [], rounds.RoundTables.write_measured
+
+    def measure(self, df, number, name="round", **measures):
+        back, seen = write(self, df, number, name, **measures)
+        sizes.append(back.count())
+        return back, seen
+
+    monkeypatch.setattr(rounds.RoundTables, "write_measured", measure)
+    found = traversal.shortest_distances(ring, ring.select(F.col("src").alias("target")))
+    assert found.count() == 16 and max(sizes) == 4
+
+
+def test_nodes_after_a_negative_cycle_are_found_once_for_all_targets(spark):
+    # Made-up roads: 1 -> 2 -> 1 gets shorter with each turn and leads to 3 and 4; 5 leads into it; 6 -> 7 is negative but no cycle.
+    roads = [(1, 2, 1.0), (2, 1, -2.0), (2, 3, 9.0), (3, 4, 9.0), (5, 1, 1.0), (6, 7, -5.0), (7, 8, 1.0)]
+    edges = spark.createDataFrame(roads, LINKS + ", weight double")
+    found = traversal.negative_cycle_check(edges, spark.range(1, 9).select(F.col("id").alias("target"))).collect()
+    assert {r.target for r in found if r.has_negative_cycle} == {1, 2, 3, 4}
+
+
 @pytest.mark.parametrize("split", [False, True])
 def test_token_pairs_equal_counting_all_pairs(spark, monkeypatch, split):
     if split:  # every frequent token is hot and every large set is cut
